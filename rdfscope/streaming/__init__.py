@@ -1,0 +1 @@
+"""Structured Streaming versions of the load, filter and statistics jobs."""
