@@ -29,7 +29,6 @@ from rdfscope.operators.combine import one_row
 from rdfscope.operators.numbering import dense_ids, with_positions
 from rdfscope.session import materialize
 
-_EMPTY_IDS = F.array().cast("array<bigint>")
 
 
 def symmetric_links(triples: DataFrame, mode: str = COMPAT) -> DataFrame:
@@ -110,7 +109,7 @@ def adjacency_lists(triples: DataFrame, mode: str = COMPAT, ids: DataFrame | Non
     pairs = encoded_neighbors(triples, ids, mode)
     lists = pairs.groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("neighbors"))
     joined = ids.join(lists, ids["id"] == lists["src"], "left")
-    neighbors = F.coalesce(F.col("neighbors"), _EMPTY_IDS)
+    neighbors = F.coalesce(F.col("neighbors"), F.array().cast("array<bigint>"))
     return joined.select("id", neighbors.alias("neighbors"), F.size(neighbors).cast("long").alias("degree"))
 
 
