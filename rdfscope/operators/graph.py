@@ -287,17 +287,16 @@ def connected_components(triples: DataFrame, ids: DataFrame | None = None, max_r
             F.min("label").alias("_m")
         )
         lowered = labels.join(offered, labels["v"] == offered["dst"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
+            "v", F.col("label").alias("_old"), F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
         )
         jumped = lowered
         for _ in range(2):
             parent = jumped.select(F.col("v").alias("label"), F.col("label").alias("_pl"))
-            jumped = jumped.join(parent, "label").select("v", F.col("_pl").alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
+            jumped = jumped.join(parent, "label").select("v", "_old", F.col("_pl").alias("label"))
+        # Labels only decrease, so a round changed something exactly when some label fell.
+        rounded = materialize(jumped)
+        changed = rounded.filter(F.col("label") < F.col("_old")).limit(1).count()
+        labels = rounded.select("v", "label")
         if changed == 0:
             break
     else:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rdfscope.functions import terms
 from rdfscope.functions.terms import COMPAT, STANDARD, check_mode
 from rdfscope.operators.combine import one_row
+from rdfscope.session import materialize
 
 PROFILE_COLUMNS = ["predicate", "subjects", "objects", "triples", "blank_nodes", "literals", "uris"]
 DATASET_COLUMNS = [
@@ -104,10 +105,13 @@ def case_run_merges(pairs: DataFrame, num_partitions: int | None = None) -> Data
     spark = pairs.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folded = pairs.select("predicate", "subject", F.lower("subject").alias("folded"))
-    colliding = (
+    # One row per predicate with colliding spellings: small, and usually empty.
+    colliding = materialize(
         folded.groupBy("predicate", "folded").agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1).select("predicate").distinct()
     )
+    if colliding.isEmpty():
+        return spark.createDataFrame([], "predicate string, merges long")
     candidates = folded.join(colliding, "predicate", "left_semi")
     ranged = (
         candidates.repartitionByRange(n, "predicate", "subject")
@@ -185,6 +189,31 @@ def distinct_classes(triples: DataFrame, mode: str = COMPAT) -> DataFrame:
     return type_statements(triples, mode).select(F.col("object").alias("class")).distinct()
 
 
+def profile_rollup(profile: DataFrame) -> DataFrame:
+    """One row: the six measures of the dataset row that roll up the predicate profile."""
+    nan = F.lit(float("nan"))
+    return profile.agg(
+        F.coalesce(F.avg("objects"), nan).alias("avg_in"),
+        F.coalesce(F.avg("subjects"), nan).alias("avg_out"),
+        F.coalesce(F.sum("triples"), F.lit(0)).cast("long").alias("triples"),
+        F.coalesce(F.sum("blank_nodes"), F.lit(0)).cast("long").alias("blank_nodes"),
+        F.coalesce(F.sum("literals"), F.lit(0)).cast("long").alias("literals"),
+        F.coalesce(F.sum("uris"), F.lit(0)).cast("long").alias("uris"),
+    )
+
+
+def entity_count(triples: DataFrame, profile: DataFrame, mode: str = COMPAT) -> DataFrame:
+    """One row ``entities``: type statements of the greatest case-insensitive rdf:type
+    spelling (compat), or distinct subjects with an exact rdf:type statement (standard)."""
+    if check_mode(mode) == COMPAT:
+        return profile.filter(terms.is_type_ignore_case("predicate")).agg(
+            F.coalesce(F.max_by("triples", "predicate"), F.lit(0)).cast("long").alias("entities")
+        )
+    return triples.filter(terms.is_type_exact("predicate")).agg(
+        F.count_distinct("subject").cast("long").alias("entities")
+    )
+
+
 def dataset_stats(triples: DataFrame, mode: str = COMPAT, profile: DataFrame | None = None) -> DataFrame:
     """Ten dataset measures in one row, also on empty input.
 
@@ -200,30 +229,13 @@ def dataset_stats(triples: DataFrame, mode: str = COMPAT, profile: DataFrame | N
     t = triples_of(triples)
     if profile is None:
         profile = predicate_stats(t, mode)
-    nan = F.lit(float("nan"))
-    rolled = profile.agg(
-        F.coalesce(F.avg("objects"), nan).alias("avg_in"),
-        F.coalesce(F.avg("subjects"), nan).alias("avg_out"),
-        F.coalesce(F.sum("triples"), F.lit(0)).cast("long").alias("triples"),
-        F.coalesce(F.sum("blank_nodes"), F.lit(0)).cast("long").alias("blank_nodes"),
-        F.coalesce(F.sum("literals"), F.lit(0)).cast("long").alias("literals"),
-        F.coalesce(F.sum("uris"), F.lit(0)).cast("long").alias("uris"),
-    )
-    if mode == COMPAT:
-        entities = profile.filter(terms.is_type_ignore_case("predicate")).agg(
-            F.coalesce(F.max_by("triples", "predicate"), F.lit(0)).cast("long").alias("entities")
-        )
-    else:
-        entities = t.filter(terms.is_type_exact("predicate")).agg(
-            F.count_distinct("subject").cast("long").alias("entities")
-        )
     type_object = F.when(terms.filter_type(mode)("predicate"), F.col("object"))
     vocab = t.agg(
         F.count_distinct("subject").cast("long").alias("subjects"),
         F.count_distinct("object").cast("long").alias("objects"),
         F.count_distinct(type_object).cast("long").alias("classes"),
     )
-    return one_row(rolled, entities, vocab).select(*DATASET_COLUMNS)
+    return one_row(profile_rollup(profile), entity_count(t, profile, mode), vocab).select(*DATASET_COLUMNS)
 
 
 def stat_report_lines(stats: DataFrame) -> DataFrame:

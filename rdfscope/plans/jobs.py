@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rdfscope.functions.terms import COMPAT, STANDARD, check_mode
 from rdfscope.operators import filters, graph, profile, sorting, structure
+from rdfscope.operators.combine import one_row
 from rdfscope.session import materialize
 from rdfscope.sources import lines as line_sources
 from rdfscope.sources.tsv import read_tab_triples, tsv_text, write_lines, write_tsv
@@ -97,16 +98,27 @@ def statistics_report_job(lines: DataFrame, output: str, mode: str = COMPAT) ->
     Returns the one-row dataset measures.
     """
     check_mode(mode)
+    spark = lines.sparkSession
     triples = line_sources.load_ntriples(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prop = materialize(profile.predicate_stats(triples, mode))
         write_tsv(prop, f"{output}/prop", profile.PROFILE_COLUMNS)
-        write_tsv(profile.distinct_subjects(triples), f"{output}/sub", ["subject"])
-        write_tsv(profile.distinct_objects(triples), f"{output}/obj", ["object"])
-        write_tsv(profile.distinct_classes(triples, mode), f"{output}/class", ["class"])
-        stats = materialize(profile.dataset_stats(triples, mode, profile=prop))
+        entities = materialize(profile.entity_count(triples, prop, mode))
+        vocabularies = {
+            "sub": (profile.distinct_subjects(triples), "subject", "subjects"),
+            "obj": (profile.distinct_objects(triples), "object", "objects"),
+            "class": (profile.distinct_classes(triples, mode), "class", "classes"),
+        }
+        for folder, (values, column, _) in vocabularies.items():
+            write_tsv(values, f"{output}/{folder}", [column])
     finally:
         triples.unpersist()
+    # The vocabulary sizes are the line counts of what was just written.
+    sizes = [
+        spark.read.text(f"{output}/{folder}").agg(F.count(F.lit(1)).cast("long").alias(measure))
+        for folder, (_, _, measure) in vocabularies.items()
+    ]
+    stats = materialize(one_row(profile.profile_rollup(prop), entities, *sizes).select(*profile.DATASET_COLUMNS))
     report = profile.stat_report_lines(stats).coalesce(1).sortWithinPartitions("line_no")
     write_lines(report, f"{output}/stat")
     return stats

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_PREFIX = "local"
@@ -42,7 +43,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where a plan would otherwise be evaluated twice with different
     results (sampled range bounds) and where a long lineage would make a
-    lost executor expensive to recover.
+    lost executor expensive to recover. The frame is persisted while its
+    checkpoint is written, so the plan runs once rather than once for the
+    eager count and again for the checkpoint files. The partitioning of
+    ``df`` is kept.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

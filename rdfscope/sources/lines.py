@@ -42,6 +42,20 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the session's cores before CPU-heavy parsing.
+
+    A scan yields at least one partition per file split, so a large dump
+    already has far more partitions than cores and is returned unchanged.
+    Only an input with fewer partitions than the default parallelism (a
+    small file stored as one row group) is redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _parsed(lines: DataFrame, pattern: str, names: Sequence[str]) -> DataFrame:
     """All line-table columns plus ``_accepted`` and one nullable column per term.
 
@@ -51,7 +65,7 @@ def _parsed(lines: DataFrame, pattern: str, names: Sequence[str]) -> DataFrame:
     expression a second time.
     """
     keep = list(lines.columns)
-    text = F.translate(F.col("line"), "\t", " ")
+    text = F.replace(F.col("line"), F.lit("\t"), F.lit(" "))
     staged = lines.select(*keep, text.alias("_text"))
     replacement = _SEP + _SEP.join(f"${i}" for i in range(1, len(names) + 1))
     staged = staged.select(*keep, "_text", F.regexp_replace("_text", pattern, replacement).alias("_rewritten"))
@@ -115,7 +129,7 @@ def rejected_lines(lines: DataFrame, keep: Sequence[str] = ("file", "offset")) -
 
 def with_load_flag(lines: DataFrame, pattern: str = grammar.NTRIPLES_LINE) -> DataFrame:
     """Line table plus a boolean ``accepted``: does the term-aware load keep the line."""
-    text = F.translate(F.col("line"), "\t", " ")
+    text = F.replace(F.col("line"), F.lit("\t"), F.lit(" "))
     return lines.withColumn("accepted", F.coalesce(text.rlike(pattern), F.lit(False)))
 
 
