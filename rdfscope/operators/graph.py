@@ -135,18 +135,26 @@ def graph_size(triples: DataFrame, mode: str = COMPAT) -> DataFrame:
     )
 
 
-def metis_lines(triples: DataFrame, mode: str = COMPAT, ids: DataFrame | None = None) -> DataFrame:
+def metis_lines(
+    triples: DataFrame, mode: str = COMPAT, ids: DataFrame | None = None, edges: DataFrame | None = None
+) -> DataFrame:
     """The METIS graph file as ``line_no, text`` rows.
 
     Line 0 is the header ``"V E"``; line k is the neighbour ids of vertex k,
     ascending and joined by single spaces, empty for an isolated vertex. An
-    empty dump gives only ``"0 0"``.
+    empty dump gives only ``"0 0"``. ``V`` is counted from the id table and
+    ``edges`` may pass a one-row ``edges`` count already computed elsewhere.
     """
+    if ids is None:
+        ids = node_ids(triples)
     adjacency = adjacency_lists(triples, mode, ids)
     body = adjacency.select(
         F.col("id").alias("line_no"), F.array_join(F.col("neighbors").cast("array<string>"), " ").alias("text")
     )
-    size = graph_size(triples, mode)
+    if edges is None:
+        links = distinct_links(triples) if check_mode(mode) == COMPAT else unordered_links(triples, STANDARD)
+        edges = links.agg(F.count(F.lit(1)).alias("edges"))
+    size = one_row(ids.agg(F.count(F.lit(1)).alias("vertices")), edges)
     header = size.select(
         F.lit(0).cast("long").alias("line_no"),
         F.concat_ws(" ", F.col("vertices").cast("string"), F.col("edges").cast("string")).alias("text"),

@@ -151,17 +151,23 @@ def write_metis(triples: DataFrame, output: str, mode: str = COMPAT) -> DataFram
     vertex in id order). Returns ``line_no, text`` of the graph file.
     """
     check_mode(mode)
+    spark = triples.sparkSession
     triples = triples.select("subject", "predicate", "object").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ids = graph.node_ids(triples)
-        graph_lines = materialize(graph.metis_lines(triples, mode, ids))
+        edges = None
         if mode == COMPAT:
+            # The header counts the distinct links, which are written anyway: count the written lines.
             write_tsv(graph.distinct_links(triples), f"{output}/links", ["subject", "object"])
+            edges = spark.read.text(f"{output}/links").agg(F.count(F.lit(1)).alias("edges"))
+        lines_out = graph.metis_lines(triples, mode, ids, edges)
+        # Kept range-partitioned and sorted by line number: both writes below
+        # read the checkpoint in order, with no further shuffle.
+        graph_lines = materialize(lines_out.repartitionByRange("line_no").sortWithinPartitions("line_no"))
     finally:
         triples.unpersist()
-    body = graph_lines.filter(F.col("line_no") > 0)
-    write_lines(body.repartitionByRange("line_no").sortWithinPartitions("line_no"), f"{output}/adjacency")
-    write_lines(graph_lines.orderBy("line_no").coalesce(1), f"{output}/graph")
+    write_lines(graph_lines.filter(F.col("line_no") > 0), f"{output}/adjacency")
+    write_lines(graph_lines.coalesce(1), f"{output}/graph")
     return graph_lines
 
 
