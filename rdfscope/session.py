@@ -1,36 +1,26 @@
-"""Session helpers: where jobs keep checkpoints and write their outputs.
+"""Session helpers: where jobs keep intermediate tables and write their outputs.
 
-Reliable checkpoints and job outputs live under the folder the cluster names
-in ``spark.checkpoint.dir``, which must be shared storage every executor can
-reach. Only a local-mode session without that setting (a test or a laptop
-run) gets a fresh temporary folder of its own.
+Intermediate tables and job outputs live under the folder that the session
+names in ``spark.checkpoint.dir``, which must be storage that every executor
+can reach. Where it is unset they go below the session's warehouse folder,
+which is shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_PREFIX = "local"
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, setting one only in local mode."""
+    """The session's folder for reliable checkpoints, on shared storage."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith(_LOCAL_PREFIX):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rdfscope-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", f"{warehouse}/_checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
@@ -54,3 +44,28 @@ def materialize(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+class Workspace:
+    """Intermediate Parquet tables of one run, in a new folder on shared storage.
+
+    A table is computed once, compressed, and read back with column pruning;
+    a lost executor costs a re-read. ``drop`` removes a table that this
+    workspace wrote and that no later step reads.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._folder = new_output_dir(spark, name)
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self._folder}/table-{len(self._written)}"
+        df.write.parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._written.append((table, path))
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(next(p for t, p in self._written if t is table))
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
