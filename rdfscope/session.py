@@ -61,7 +61,7 @@ class Workspace:
 
     def store(self, df: DataFrame) -> DataFrame:
         path = f"{self._folder}/table-{len(self._written)}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         table = self._spark.read.schema(df.schema).parquet(path)
         self._written.append((table, path))
         return table
