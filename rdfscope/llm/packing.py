@@ -10,21 +10,22 @@ stretch of the curve.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rdfscope.llm.words import slices, split_words
+from rdfscope.llm.words import LOWER_CASE, slices, split_words
 from rdfscope.session import Workspace
 
 DIMENSIONS, BITS = 4, 12
@@ -61,58 +62,69 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return key.astype(np.int64)
 
 
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``starts[i] .. starts[i] + lengths[i] - 1`` of all ``i``, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
 def word_encoder(tokenizer_json: str):
-    """A function from words to their token ids, equal to encoding them within a text.
+    """A function from lower-case words to all their token ids and to how many each has.
+
+    The ids are those that the words get within a text.
 
     The vocabulary splits at white space, so a word's ids do not depend on
-    its neighbours. Plain ASCII words skip the normaliser and the splitter,
-    whose effect on them is lower case and one pattern.
+    its neighbours. Printable words skip the normaliser and the splitter,
+    whose effect on them is composed lower case, one pattern and one
+    character for each byte; the library's own steps take the rest.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     model, normalizer, splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
-    ascii_parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
-    cache: dict[str, list[int]] = {}
-
-    def part_ids(part: str) -> list[int]:
-        ids = cache.get(part)
-        if ids is None:
-            ids = cache[part] = [token.id for token in model.tokenize(part)]
-        return ids
-
-    def encode(words: list[str]) -> list[list[int]]:
-        if len(cache) > 500_000:
-            cache.clear()
-        out = []
+    find_parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves; the others follow above 255
+    hidden = (byte for byte in range(256) if byte not in set(shown))
+    letters = {byte: 256 + n for n, byte in enumerate(hidden)}
+
+    def parts_of(word: str) -> list[str]:
+        if not word.isprintable() or "\u03a3" in word:  # a capital sigma's lower case depends on its place
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word))]
+        parts = find_parts(word if word.isascii() else normalize("NFC", word).lower())
+        return [part if part.isascii() else part.encode().decode("latin-1").translate(letters) for part in parts]
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts, n_parts = [], []
         for word in words:
-            if word.isascii() and word.isprintable():
-                parts = ascii_parts(word.lower())
+            if word.isalpha() and word.isascii():
+                parts.append(word)
+                n_parts.append(1)
             else:
-                parts = [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word))]
-            out.append(part_ids(parts[0]) if len(parts) == 1 else [i for part in parts for i in part_ids(part)])
-        return out
+                own = parts_of(word)
+                parts += own
+                n_parts.append(len(own))
+        coded = pa.array(parts, pa.string()).dictionary_encode()
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        known = [[token.id for token in model.tokenize(part)] for part in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, known), np.int64, len(known))
+        flat = np.fromiter(chain.from_iterable(known), np.uint32, sizes.sum())
+        before = np.concatenate([[0], np.cumsum(sizes[codes])])
+        edges = before[np.concatenate([[0], np.cumsum(n_parts, dtype=np.int64)])]
+        return flat[ragged((np.cumsum(sizes) - sizes)[codes], sizes[codes])], np.diff(edges)
 
     return encode
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions ``starts[i] .. starts[i] + lengths[i] - 1`` of all ``i``, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
-
-
 def encoder(tokenizer_json: str, end_id: int, stored: str):
     """Task function: ``doc_id, text`` to token ids of type ``stored``, ending in ``end_id``, and place on the curve."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_to_ids = word_encoder(tokenizer_json)
         signs = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (DIMENSIONS, 1 << 16))
-        for batch in slices(batches, "text", 8 << 20):
-            words = split_words(batch["text"])
-            ids = [*words_to_ids(words.vocabulary.to_pylist()), [end_id]]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())
-            codes = np.insert(words.codes, words.starts[1:], len(ids) - 1)  # an end after each text
+        for batch in slices(batches, "text", 32 << 20):
+            words = split_words(batch["text"], LOWER_CASE)
+            flat, lengths = words_to_ids(words.vocabulary.to_pylist())
+            flat, lengths = np.append(flat, np.uint32(end_id)), np.append(lengths, 1)
+            codes = np.insert(words.codes, words.starts[1:], len(lengths) - 1)  # an end after each text
             tokens = flat[ragged((np.cumsum(lengths) - lengths)[codes], lengths[codes])]
             ends = np.cumsum(lengths[codes])[words.starts[1:] + np.arange(len(batch))]
             edges = np.concatenate([[0], ends])
