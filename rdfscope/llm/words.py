@@ -103,3 +103,21 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 16 <
         part = np.cumsum(sizes, dtype=np.int64) // max_bytes
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a)
+
+
+def symbol_windows(vocabulary: pa.StringArray, symbols: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``order`` byte symbols that end in each byte of a word or in the space after it.
+
+    ``symbols`` maps bytes to numbers of ``bits`` bits. Before a word's first
+    byte there are spaces. Also returns where each word's runs begin.
+    """
+    lengths = pc.binary_length(vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(lengths + 1)])
+    text = np.frombuffer(pc.binary_join(pa.array([vocabulary.to_pylist()]), " ")[0].as_buffer(), np.uint8) if len(vocabulary) else np.zeros(0, np.uint8)
+    stream = symbols[np.append(text, 32)[: starts[-1]]].astype(np.int64)
+    place = np.arange(starts[-1]) - np.repeat(starts[:-1], lengths + 1)
+    windows = stream.copy()
+    for back in range(1, order):
+        before = np.concatenate([np.full(back, symbols[32]), stream[:-back]])[: len(stream)]
+        windows |= np.where(place >= back, before, symbols[32]) << (bits * back)
+    return windows, starts
