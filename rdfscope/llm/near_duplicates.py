@@ -177,10 +177,10 @@ def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate component: that of the smallest ``doc_id``.
 
-    Rows that repeat the kept ``doc_id`` are copies of it, so one of them
-    stays. Rows without text and rows without a ``doc_id`` that nothing else
-    stands for stay as they are.
+    Rows with equal ``doc_id`` and text are one document. Rows with a null
+    ``doc_id`` stay as they are: no result could name the one to keep.
     """
-    judged = near_duplicates(docs).select("doc_id", "kept").distinct().filter("kept").select("doc_id")
-    kept = docs.join(judged.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return kept
+    named = docs.filter("doc_id is not null")
+    kept = near_duplicates(named).filter("kept").select("doc_id").distinct()
+    one_of_each = named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return one_of_each.unionByName(docs.filter("doc_id is null"))
