@@ -80,12 +80,9 @@ def is_type_exact(p: str | Column) -> Column:
     return col(p) == F.lit(RDF_TYPE)
 
 
-def type_test(kind: str):
-    """Return the type test named 'regex', 'ignore_case' or 'exact'."""
-    tests = {"regex": is_type_regex, "ignore_case": is_type_ignore_case, "exact": is_type_exact}
-    if kind not in tests:
-        raise ValueError(f"type test must be one of {sorted(tests)}, got {kind!r}")
-    return tests[kind]
+def fold_case(c: str | Column) -> Column:
+    """Lower case, character by character: a capital sigma gives the same letter at a word's end as elsewhere."""
+    return F.lower(F.replace(col(c), F.lit("\u03a3"), F.lit("\u03c3")))
 
 
 def filter_type(mode: str = COMPAT):

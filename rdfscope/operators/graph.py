@@ -20,15 +20,15 @@ are plain equi-joins that adaptive execution splits when a key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rdfscope.functions import terms
 from rdfscope.functions.terms import COMPAT, STANDARD, check_mode
 from rdfscope.operators.combine import one_row
+from rdfscope.operators.components import component_labels
 from rdfscope.operators.numbering import dense_ids, with_positions
-from rdfscope.session import materialize
-
+from rdfscope.session import Workspace
 
 
 def symmetric_links(triples: DataFrame, mode: str = COMPAT) -> DataFrame:
@@ -73,11 +73,9 @@ def encoded_neighbors(triples: DataFrame, ids: DataFrame, mode: str = COMPAT) ->
     a_ids = ids.select(F.col("node").alias("a"), F.col("id").alias("a_id"))
     b_ids = ids.select(F.col("node").alias("b"), F.col("id").alias("b_id"))
     enc = pairs.join(a_ids, "a").join(b_ids, "b").select("a_id", "b_id")
-    forward = enc.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
-    backward = enc.filter(F.col("a_id") != F.col("b_id")).select(
-        F.col("b_id").alias("src"), F.col("a_id").alias("dst")
-    )
-    return forward.unionByName(backward)
+    there = F.struct(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
+    back = F.struct(F.col("b_id").alias("src"), F.col("a_id").alias("dst"))
+    return enc.select(F.inline(F.when(F.col("a_id") == F.col("b_id"), F.array(there)).otherwise(F.array(there, back))))
 
 
 def encoded_links(triples: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -275,60 +273,77 @@ def class_link_counts(triples: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(triples: DataFrame, ids: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
-    """``id, component, size``: component is the smallest vertex id reachable, itself included.
-
-    Min-label propagation with pointer jumping: each round every vertex takes
-    the smallest label among itself and its neighbours, then labels follow
-    their own label twice (``L(v) <- L(L(v))``), which collapses long chains
-    in a logarithmic number of rounds. Labels are written to the reliable
-    checkpoint folder every round, so lineage stays short and a lost
-    executor costs one round. Rounds stop when no label changes.
-    """
+def connected_components(triples: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """``id, component, size``: component is the smallest vertex id reachable, itself included."""
     if ids is None:
         ids = node_ids(triples)
-    pairs = encoded_neighbors(triples, ids, STANDARD)
-    edges = materialize(pairs.select("src", "dst"))
-    labels = materialize(ids.select(F.col("id").alias("v"), F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.select(F.col("v").alias("src"), "label"), "src").groupBy("dst").agg(
-            F.min("label").alias("_m")
-        )
-        lowered = labels.join(offered, labels["v"] == offered["dst"], "left").select(
-            "v", F.col("label").alias("_old"), F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
-        )
-        jumped = lowered
-        for _ in range(2):
-            parent = jumped.select(F.col("v").alias("label"), F.col("label").alias("_pl"))
-            jumped = jumped.join(parent, "label").select("v", "_old", F.col("_pl").alias("label"))
-        # Labels only decrease, so a round changed something exactly when some label fell.
-        rounded = materialize(jumped)
-        changed = rounded.filter(F.col("label") < F.col("_old")).limit(1).count()
-        labels = rounded.select("v", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("id"), F.col("label").alias("component"), "size"
-    )
+    links = encoded_neighbors(triples, ids, STANDARD).filter(F.col("src") < F.col("dst"))
+    found = component_labels(links)
+    labels = ids.join(found, ids["id"] == found["node"], "left").select("id", F.coalesce("component", "id").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("id", "component", "size")
+
 
+def _votes(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id, label, n``: how many neighbours of each vertex carry each label."""
+    near = links.join(labels.select(F.col("id").alias("dst"), "label"), "dst")
+    return near.groupBy(F.col("src").alias("id"), "label").agg(F.count(F.lit(1)).alias("n"))
 
-def partition_kway(triples: DataFrame, k: int, ids: DataFrame | None = None) -> DataFrame:
-    """``id, node, part``: ``k`` balanced parts that keep connected vertices together.
 
-    Vertices are ordered by (component, id) and cut into ``k`` equal slices
-    of that order, so every part holds ``ceil(V / k)`` or fewer vertices and
-    a component is only split where a slice boundary falls inside it. Ids
-    within a component follow term order, which groups resources of one
-    namespace. The order is numbered with the distributed gap-free numbering,
-    never in one task.
+def _takes_turn(round_number: int) -> Column:
+    """Half of the vertices, another half each round: neighbours that move at once would only trade places."""
+    return F.pmod(F.xxhash64("id", F.lit(round_number)), F.lit(2)) == 0
+
+
+def _adopted(links: DataFrame, labels: DataFrame, round_number: int) -> DataFrame:
+    """Labels after some vertices took the most common one among their neighbours, the smallest of equals."""
+    leading = _votes(links, labels).groupBy("id").agg(F.max(F.struct("n", (-F.col("label")).alias("low"))).alias("best"))
+    taken = F.when(_takes_turn(round_number), -F.col("best.low"))
+    return labels.join(leading, "id", "left").select("id", F.coalesce(taken, F.col("label")).alias("label"))
+
+
+def _swapped(links: DataFrame, parts: DataFrame, round_number: int) -> DataFrame:
+    """Parts after vertices traded places so that both sides have more neighbours in their own part.
+
+    As many vertices move from one part to another as the other way, those
+    that gain most first, so the sizes do not change.
+    """
+    votes = _votes(links, parts).join(parts.withColumnRenamed("label", "own"), "id")
+    here = F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("n"))), F.lit(0))
+    best = F.max(F.when(F.col("label") != F.col("own"), F.struct("n", "label")))
+    wishes = votes.groupBy("id", "own").agg(best.alias("best"), here.alias("here"))
+    gain = F.col("best.n") - F.col("here")
+    wishes = wishes.filter((gain > 0) & _takes_turn(round_number)).select("id", "own", F.col("best.label").alias("to"), gain.alias("gain"))
+    wishes = wishes.withColumn("place", F.row_number().over(Window.partitionBy("own", "to").orderBy(F.desc("gain"), "id")))
+    # One row for each pair of parts.
+    offers = wishes.groupBy(F.col("to").alias("own"), F.col("own").alias("to")).agg(F.count(F.lit(1)).alias("offers"))
+    moves = wishes.join(F.broadcast(offers), ["own", "to"]).filter(F.col("place") <= F.col("offers")).select("id", "to")
+    return parts.join(moves, "id", "left").select("id", F.coalesce("to", "label").alias("label"))
+
+
+def partition_kway(triples: DataFrame, k: int, ids: DataFrame | None = None, rounds: int = 6) -> DataFrame:
+    """``id, node, part``: ``k`` parts of equal size, give or take one slice's rounding, with few links between them.
+
+    Label propagation first finds communities: vertices take the label most
+    common among their neighbours. The vertices in order of community are cut
+    into ``k`` equal slices, and vertices then trade places between slices
+    where both sides gain. Each step runs ``rounds`` times.
     """
     if ids is None:
         ids = node_ids(triples)
-    comps = connected_components(triples, ids)
-    ordered = with_positions(comps.select("id", "component"), ["component", "id"], "_pos")
+    work = Workspace(triples.sparkSession, "partition")
+    links = work.store(encoded_neighbors(triples, ids, STANDARD))
+    labels = work.store(ids.select("id", F.col("id").alias("label")))
+
+    def repeated(step, state: DataFrame) -> DataFrame:
+        for round_number in range(rounds):
+            after = work.store(step(links, state, round_number))
+            work.drop(state)
+            state = after
+        return state
+
+    communities = repeated(_adopted, labels)
     capacity = max(-(-ids.count() // k), 1)
-    parts = ordered.select("id", ((F.col("_pos") - 1) / F.lit(capacity)).cast("long").alias("part"))
-    return parts.join(ids, "id").select("id", "node", "part")
+    slices = with_positions(communities, ["label", "id"], "_place").select("id", F.floor((F.col("_place") - 1) / capacity).alias("label"))
+    parts = repeated(_swapped, work.store(slices))
+    return parts.join(ids, "id").select("id", "node", F.col("label").alias("part"))

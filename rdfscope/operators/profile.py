@@ -11,15 +11,14 @@ rdf:type is spread over all partitions rather than landing in one task.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rdfscope.functions import terms
 from rdfscope.functions.terms import COMPAT, STANDARD, check_mode
+from rdfscope.operators import filters
 from rdfscope.operators.combine import one_row
-from rdfscope.session import materialize
+from rdfscope.operators.numbering import ranged_layout
 
 PROFILE_COLUMNS = ["predicate", "subjects", "objects", "triples", "blank_nodes", "literals", "uris"]
 DATASET_COLUMNS = [
@@ -49,44 +48,6 @@ def object_kind_counts(mode: str = COMPAT) -> list:
 # Subject runs that differ only in letter case
 # --------------------------------------------------------------------------
 
-_MERGE_SCHEMA = "kind string, pid int, predicate string, folded string, merges long"
-
-
-def _adjacent_case_merges(batches):
-    """Per range partition: adjacent sorted subjects equal ignoring case.
-
-    Emits one ``m`` row per predicate with merges inside the partition, and
-    the partition's first (``f``) and last (``l``) rows so that merges across
-    partition boundaries can be found afterwards.
-    """
-    prev_pred = prev_fold = None
-    first = None
-    pid = None
-    merges: dict[str, int] = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        preds = pdf["predicate"].to_numpy(dtype=object)
-        folds = pdf["folded"].to_numpy(dtype=object)
-        if pid is None:
-            pid = int(pdf["_pid"].iat[0])
-            first = (preds[0], folds[0])
-        before_p = np.empty(len(preds), dtype=object)
-        before_f = np.empty(len(folds), dtype=object)
-        before_p[0], before_f[0] = prev_pred, prev_fold
-        before_p[1:], before_f[1:] = preds[:-1], folds[:-1]
-        same = (preds == before_p) & (folds == before_f)
-        if same.any():
-            for pred, n in pd.Series(preds[same]).value_counts().items():
-                merges[pred] = merges.get(pred, 0) + int(n)
-        prev_pred, prev_fold = preds[-1], folds[-1]
-    if pid is None:
-        return
-    rows = [("m", pid, p, None, n) for p, n in merges.items()]
-    rows.append(("f", pid, first[0], first[1], 0))
-    rows.append(("l", pid, prev_pred, prev_fold, 0))
-    yield pd.DataFrame(rows, columns=["kind", "pid", "predicate", "folded", "merges"])
-
 
 def case_run_merges(pairs: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """``predicate, merges``: adjacent pairs of a predicate's sorted subjects equal ignoring case.
@@ -95,46 +56,20 @@ def case_run_merges(pairs: DataFrame, num_partitions: int | None = None) -> Data
     subjects by their UTF-8 bytes and counting runs of case-insensitively
     equal neighbours gives ``distinct subjects - merges``.
 
-    Only predicates with two spellings of one lower-cased subject can merge,
-    so the others are dropped first. The rest are range-partitioned on
-    (predicate, subject), which splits a hot predicate over many partitions,
-    and each sorted partition is scanned once; the first and last row of
-    each partition (a table bounded by the partition count) settle the pairs
-    that straddle a boundary.
+    The pairs are laid out once, range-partitioned on (predicate, subject),
+    which splits a hot predicate over many partitions. Each row is compared
+    with the one before it in its partition; a partition's first row is
+    compared with the last of the partition before, from a table of one row
+    per partition.
     """
-    spark = pairs.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folded = pairs.select("predicate", "subject", F.lower("subject").alias("folded"))
-    # One row per predicate with colliding spellings: small, and usually empty.
-    colliding = materialize(
-        folded.groupBy("predicate", "folded").agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1).select("predicate").distinct()
-    )
-    if colliding.isEmpty():
-        return spark.createDataFrame([], "predicate string, merges long")
-    candidates = folded.join(colliding, "predicate", "left_semi")
-    ranged = (
-        candidates.repartitionByRange(n, "predicate", "subject")
-        .sortWithinPartitions("predicate", "subject")
-        .select("predicate", "folded", F.spark_partition_id().alias("_pid"))
-    )
-    scanned = ranged.mapInPandas(_adjacent_case_merges, _MERGE_SCHEMA)
-    inside = scanned.filter(F.col("kind") == "m").select("predicate", "merges")
-    ends = scanned.filter(F.col("kind") != "m")
-    # Boundary rows come in partition order f0, l0, f1, l1, ...; a partition's
-    # first row meets the last row of the previous non-empty partition.
-    order = Window.orderBy("pid", F.when(F.col("kind") == "f", 0).otherwise(1))
-    ends = ends.select(
-        "kind", "predicate", "folded",
-        F.lag("kind").over(order).alias("_pk"),
-        F.lag("predicate").over(order).alias("_pp"),
-        F.lag("folded").over(order).alias("_pf"),
-    )
-    across = ends.filter(
-        (F.col("kind") == "f") & (F.col("_pk") == "l")
-        & (F.col("_pp") == F.col("predicate")) & (F.col("_pf") == F.col("folded"))
-    ).select("predicate", F.lit(1).cast("long").alias("merges"))
-    return inside.unionByName(across).groupBy("predicate").agg(F.sum("merges").alias("merges"))
+    folded = pairs.select("predicate", "subject", terms.fold_case("subject").alias("_folded"))
+    layout = ranged_layout(folded, ["predicate", "subject"], num_partitions)
+    term = F.struct("predicate", "_folded")
+    inside = layout.select("predicate", term.alias("_term"), F.lag(term).over(Window.partitionBy("_pid").orderBy("_local")).alias("_before"))
+    ends = layout.groupBy("_pid").agg(F.min_by(term, "_local").alias("_term"), F.max_by(term, "_local").alias("_last"))
+    across = ends.select(F.col("_term.predicate").alias("predicate"), "_term", F.lag("_last").over(Window.orderBy("_pid")).alias("_before"))
+    merged = inside.unionByName(across).filter(F.col("_term") == F.col("_before"))
+    return merged.groupBy("predicate").agg(F.count(F.lit(1)).alias("merges"))
 
 
 # --------------------------------------------------------------------------
@@ -179,14 +114,9 @@ def distinct_objects(triples: DataFrame) -> DataFrame:
     return triples.select("object").distinct()
 
 
-def type_statements(triples: DataFrame, mode: str = COMPAT) -> DataFrame:
-    """Only the rdf:type statements (regex test in compat, exact in standard)."""
-    return triples_of(triples).filter(terms.filter_type(mode)("predicate"))
-
-
 def distinct_classes(triples: DataFrame, mode: str = COMPAT) -> DataFrame:
     """Distinct objects of the rdf:type statements: ``class``."""
-    return type_statements(triples, mode).select(F.col("object").alias("class")).distinct()
+    return filters.type_statements(triples, mode).select(F.col("object").alias("class")).distinct()
 
 
 def profile_rollup(profile: DataFrame) -> DataFrame:
@@ -356,7 +286,7 @@ def duplicate_statements(triples: DataFrame) -> DataFrame:
 def case_colliding_subjects(triples: DataFrame) -> DataFrame:
     """Subjects spelled in several letter cases: folded form, spellings, statements."""
     per_subject = triples.groupBy("subject").agg(F.count(F.lit(1)).alias("_n"))
-    grouped = per_subject.groupBy(F.lower("subject").alias("folded")).agg(
+    grouped = per_subject.groupBy(terms.fold_case("subject").alias("folded")).agg(
         F.sort_array(F.collect_list("subject")).alias("spellings"),
         F.sum("_n").alias("statements"),
         F.count(F.lit(1)).alias("_spellings"),

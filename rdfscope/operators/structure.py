@@ -58,27 +58,19 @@ def type_coverage(triples: DataFrame, mode: str = COMPAT, profiles: DataFrame |
     if profiles is None:
         profiles = subject_profiles(triples, mode)
     typed = profiles.filter(F.size("types") > 0)
-    per_instance = typed.select(
-        F.explode("types").alias("type"),
-        F.size("predicates").cast("long").alias("_props"),
-        "predicates",
-    )
-    sizes = per_instance.groupBy("type").agg(
-        F.count(F.lit(1)).alias("_i"),
-        F.sum("_props").alias("_oc"),
-        F.sum(F.greatest(F.col("_props"), F.lit(1))).alias("incidence_rows"),
-    )
-    used = (
-        per_instance.select("type", F.explode("predicates").alias("predicate"))
-        .groupBy("type").agg(F.count_distinct("predicate").alias("_p"))
-    )
-    joined = sizes.join(used, "type", "left").select(
-        "type", "_i", "_oc", "incidence_rows", F.coalesce(F.col("_p"), F.lit(0)).cast("long").alias("_p")
+    per_instance = typed.select(F.explode("types").alias("type"), "predicates")
+    # An instance without properties gives one row with a null place and predicate.
+    rows = per_instance.select("type", F.posexplode_outer("predicates").alias("place", "predicate"))
+    measures = rows.groupBy("type").agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("_i"),
+        F.count("predicate").alias("_oc"),
+        F.count(F.lit(1)).alias("incidence_rows"),
+        F.count_distinct("predicate").alias("_p"),
     )
     coverage = F.when(F.col("_oc") == 0, F.lit(0.0)).otherwise(
         F.col("_oc").cast("double") / (F.col("_p") * F.col("_i")).cast("double")
     )
-    return joined.select(
+    return measures.select(
         "type",
         coverage.alias("coverage"),
         (F.col("_p") + F.col("_i")).alias("weight"),
@@ -109,12 +101,6 @@ def type_property_support(triples: DataFrame, mode: str = COMPAT, profiles: Data
     )
 
 
-def structure_summary(triples: DataFrame, mode: str = COMPAT) -> tuple[DataFrame, DataFrame]:
-    """Type coverage rows and the one-row coherence computed from them."""
-    cov = type_coverage(triples, mode)
-    return cov, coherence(cov)
-
-
 def ontology_class_usage(vocabulary: DataFrame, triples: DataFrame) -> DataFrame:
     """For every class the vocabulary declares (``a owl:Class``): instances and type statements.
 
@@ -139,5 +125,5 @@ def ontology_class_usage(vocabulary: DataFrame, triples: DataFrame) -> DataFrame
 
 __all__ = [
     "subject_profiles", "type_predicate_incidence", "type_coverage", "coherence",
-    "type_property_support", "structure_summary", "ontology_class_usage",
+    "type_property_support", "ontology_class_usage",
 ]

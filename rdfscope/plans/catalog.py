@@ -28,8 +28,8 @@ from rdfscope.sources import lines as line_sources
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; a small single-split table is spread over the cores."""
-    return line_sources.spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    """Read ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def triples_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,12 +19,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfscope.functions.terms import COMPAT, STANDARD, check_mode
+from rdfscope.functions.terms import COMPAT, check_mode
 from rdfscope.operators import filters, graph, profile, sorting, structure
 from rdfscope.operators.combine import one_row
 from rdfscope.session import materialize
 from rdfscope.sources import lines as line_sources
-from rdfscope.sources.tsv import read_tab_triples, tsv_text, write_lines, write_tsv
+from rdfscope.sources.tsv import count_written, read_tab_triples, tsv_text, write_lines, write_tsv
 
 
 def _write_sorted(positioned: DataFrame, path: str, columns: list[str]) -> None:
@@ -113,9 +113,8 @@ def statistics_report_job(lines: DataFrame, output: str, mode: str = COMPAT) ->
             write_tsv(values, f"{output}/{folder}", [column])
     finally:
         triples.unpersist()
-    # The vocabulary sizes are the line counts of what was just written.
     sizes = [
-        spark.read.text(f"{output}/{folder}").agg(F.count(F.lit(1)).cast("long").alias(measure))
+        count_written(spark, f"{output}/{folder}", measure)
         for folder, (_, _, measure) in vocabularies.items()
     ]
     stats = materialize(one_row(profile.profile_rollup(prop), entities, *sizes).select(*profile.DATASET_COLUMNS))
@@ -157,9 +156,9 @@ def write_metis(triples: DataFrame, output: str, mode: str = COMPAT) -> DataFram
         ids = graph.node_ids(triples)
         edges = None
         if mode == COMPAT:
-            # The header counts the distinct links, which are written anyway: count the written lines.
+            # The header counts the distinct links, which are written anyway.
             write_tsv(graph.distinct_links(triples), f"{output}/links", ["subject", "object"])
-            edges = spark.read.text(f"{output}/links").agg(F.count(F.lit(1)).alias("edges"))
+            edges = count_written(spark, f"{output}/links", "edges")
         lines_out = graph.metis_lines(triples, mode, ids, edges)
         # Kept range-partitioned and sorted by line number: both writes below
         # read the checkpoint in order, with no further shuffle.
@@ -171,11 +170,6 @@ def write_metis(triples: DataFrame, output: str, mode: str = COMPAT) -> DataFram
     return graph_lines
 
 
-def metis_export_standard_job(lines: DataFrame, output: str) -> DataFrame:
-    """A METIS graph file that METIS accepts: undirected, no self-loops."""
-    return metis_export_job(lines, output, STANDARD)
-
-
 def tsv_export_roundtrip(triples: DataFrame, output: str) -> DataFrame:
     """Write triples as tab-separated text into a new folder and read the folder back."""
     write_tsv(triples, output, ["subject", "predicate", "object"])

@@ -31,31 +31,18 @@ _SEP = "\u0000"
 _ACCEPTED = "_accepted"
 
 
-def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | Sequence[str], line_end: str | None = None) -> DataFrame:
     """Scan text files, one row per line: ``file``, ``line``.
 
     ``path`` may be a file, a folder or a list of them. The file path comes
-    from the scan's metadata column, so it costs no extra pass.
+    from the scan's metadata column, so it costs no extra pass. Lines end in
+    a line feed, a carriage return or both, or only in ``line_end`` if given.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.text(paths)
+    df = spark.read.text(paths, lineSep=line_end)
     return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the session's cores before CPU-heavy parsing.
-
-    A scan yields at least one partition per file split, so a large dump
-    already has far more partitions than cores and is returned unchanged.
-    Only an input with fewer partitions than the default parallelism (a
-    small file stored as one row group) is redistributed round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _parsed(lines: DataFrame, pattern: str, names: Sequence[str]) -> DataFrame:
     """All line-table columns plus ``_accepted`` and one nullable column per term.
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from rdfscope.sources.lines import read_lines, split_tab_triples
 
+LINE_END = "\n"
+
 
 def tsv_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``value`` column: the fields joined by tabs, nulls as empty fields."""
@@ -37,5 +39,13 @@ def write_lines(df: DataFrame, path: str, column: str = "text") -> None:
 
 
 def read_tab_triples(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Read tab-separated triples: ``subject, predicate, object`` split at the first two tabs."""
-    return split_tab_triples(read_lines(spark, path))
+    """Read tab-separated triples: ``subject, predicate, object`` split at the first two tabs.
+
+    Only a line feed ends a line, as terms may hold carriage returns.
+    """
+    return split_tab_triples(read_lines(spark, path, LINE_END))
+
+
+def count_written(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One row ``name``: the number of rows that one of the writers above put into ``path``."""
+    return spark.read.text(path, lineSep=LINE_END).agg(F.count(F.lit(1)).cast("long").alias(name))
