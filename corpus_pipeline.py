@@ -19,23 +19,21 @@ from rdfscope.llm.packing import pack_documents, word_vocabulary
 from rdfscope.llm.quality_rules import quality_verdicts
 from rdfscope.session import Workspace
 
-_KEY = "_row_key"
-
 
 def _with_key(docs: DataFrame) -> DataFrame:
-    """Documents under a hash of their content, which tells rows apart whose ``doc_id`` is null or repeated."""
-    return docs.withColumn(_KEY, F.xxhash64("doc_id", "lang", "text"))
+    """``key, row``: documents under a hash of their content, which tells rows apart whose ``doc_id`` is null or repeated."""
+    return docs.select(F.xxhash64("doc_id", "lang", "text").alias("key"), F.struct("*").alias("row"))
 
 
 def _named_by_key(keyed: DataFrame) -> DataFrame:
-    return keyed.select(F.col(_KEY).alias("doc_id"), "lang", "text")
+    return keyed.select(F.col("key").alias("doc_id"), "row.lang", "row.text")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     keyed = _with_key(docs)
-    kept = quality_verdicts(_named_by_key(keyed)).filter("kept").select(F.col("doc_id").alias(_KEY))
-    return keyed.join(kept, _KEY, "left_semi").select(docs.columns)
+    kept = quality_verdicts(_named_by_key(keyed)).filter("kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that hold a passage of the ``benchmark`` table in ``sf_dir``."""
     keyed = _with_key(docs)
     matches = benchmark_matches(_named_by_key(keyed), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = matches.filter("n_hit > 0").select(F.col("doc_id").alias(_KEY))
-    return keyed.join(found, _KEY, "left_anti").select(docs.columns)
+    found = matches.filter("n_hit > 0").select(F.col("doc_id").alias("key"))
+    return keyed.join(found, "key", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,17 +62,15 @@ def drop_boilerplate(
     )
     hits = pages.join(found, F.col("_host").eqNullSafe(F.col("host")) & (F.col("_key") == F.col("line_key")))
     cuts = hits.groupBy("_host", "_page").agg(F.collect_set("_key").alias("_cut"))
-    same_page = docs[host].eqNullSafe(cuts["_host"]) & (F.md5(docs[text]) == cuts["_page"])
-    joined = docs.join(cuts, same_page, "left").drop("_host", "_page")
-
-    kept = F.filter(_lines(F.col(text)), lambda line: ~F.coalesce(F.array_contains("_cut", _key(line)), F.lit(False)))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
-    cut = F.col("_kept").isNotNull() & F.exists("_kept", lambda line: F.trim(line) != "")
-    dropped = F.when(cut, F.size(_lines(F.col(text))) - F.size("_kept")).otherwise(0)
-    return cleaned.select(
-        *[F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
-        dropped.cast("long").alias("n_lines_dropped"),
-    )
+    rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("_host"), F.md5(text).alias("_page"))
+    same_page = rows["_host"].eqNullSafe(cuts["_host"]) & (rows["_page"] == cuts["_page"])
+    lines = _lines(F.col("row")[text])
+    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_cut", _key(line)), F.lit(False)))
+    cleaned = rows.join(cuts, same_page, "left").select("row", lines.alias("lines"), F.when(F.col("_cut").isNotNull(), kept).alias("kept"))
+    cut = F.coalesce(F.exists("kept", lambda line: F.trim(line) != ""), F.lit(False))
+    dropped = F.when(cut, F.size("lines") - F.size("kept")).otherwise(0).cast("long")
+    row = F.col("row").withField(text, F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("row")[text]))
+    return cleaned.select(row.withField("n_lines_dropped", dropped).alias("row")).select("row.*")
 
 
 def corpus_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

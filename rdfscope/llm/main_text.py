@@ -34,7 +34,7 @@ TOKEN = re.compile(
 )
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
+CLOSES_ITSELF = frozenset("li dt dd tr td th option".split())
 
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -124,6 +124,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             end_run()
             if tag in EMPTY:
                 continue
+            if nodes[path[-1]].tag == "p":  # a paragraph ends where the next block begins
+                path.pop()
             if tag in CLOSES_ITSELF and nodes[path[-1]].tag == tag:
                 path.pop()
             within = next((nodes[i].role for i in reversed(path) if nodes[i].role in (ARTICLE, AROUND)), OTHER)

@@ -188,7 +188,7 @@ def text_scorer(frequent):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequent.value
-        known_words = pa.array(table["word"])
+        known_words = pa.array(table["word"], pa.string())
         n, log_p = table["n"].to_numpy(), table["log_p"].to_numpy()
         for batch in slices(batches, "text"):
             words = split_words(batch["text"], LOWER_CASE)
