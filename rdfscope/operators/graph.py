@@ -290,15 +290,19 @@ def _votes(links: DataFrame, labels: DataFrame) -> DataFrame:
     return near.groupBy(F.col("src").alias("id"), "label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _takes_turn(round_number: int) -> Column:
-    """Half of the vertices, another half each round: neighbours that move at once would only trade places."""
-    return F.pmod(F.xxhash64("id", F.lit(round_number)), F.lit(2)) == 0
+def _takes_turn(round_number: int, of_four: int) -> Column:
+    """So many quarters of the vertices, others each round: neighbours that all move at once would only trade places."""
+    return F.pmod(F.xxhash64("id", F.lit(round_number)), F.lit(4)) < of_four
 
 
 def _adopted(links: DataFrame, labels: DataFrame, round_number: int) -> DataFrame:
-    """Labels after some vertices took the most common one among their neighbours, the smallest of equals."""
-    leading = _votes(links, labels).groupBy("id").agg(F.max(F.struct("n", (-F.col("label")).alias("low"))).alias("best"))
-    taken = F.when(_takes_turn(round_number), -F.col("best.low"))
+    """Labels after some vertices took the most common one among their neighbours.
+
+    Among equals a hash decides, as the smallest label would flood the graph.
+    """
+    order = F.struct("n", F.xxhash64("label", F.lit(round_number)).alias("order"), "label")
+    leading = _votes(links, labels).groupBy("id").agg(F.max(order).alias("best"))
+    taken = F.when(_takes_turn(round_number, 3), F.col("best.label"))
     return labels.join(leading, "id", "left").select("id", F.coalesce(taken, F.col("label")).alias("label"))
 
 
@@ -313,7 +317,7 @@ def _swapped(links: DataFrame, parts: DataFrame, round_number: int) -> DataFrame
     best = F.max(F.when(F.col("label") != F.col("own"), F.struct("n", "label")))
     wishes = votes.groupBy("id", "own").agg(best.alias("best"), here.alias("here"))
     gain = F.col("best.n") - F.col("here")
-    wishes = wishes.filter((gain > 0) & _takes_turn(round_number)).select("id", "own", F.col("best.label").alias("to"), gain.alias("gain"))
+    wishes = wishes.filter((gain > 0) & _takes_turn(round_number, 2)).select("id", "own", F.col("best.label").alias("to"), gain.alias("gain"))
     wishes = wishes.withColumn("place", F.row_number().over(Window.partitionBy("own", "to").orderBy(F.desc("gain"), "id")))
     # One row for each pair of parts.
     offers = wishes.groupBy(F.col("to").alias("own"), F.col("own").alias("to")).agg(F.count(F.lit(1)).alias("offers"))
@@ -321,7 +325,7 @@ def _swapped(links: DataFrame, parts: DataFrame, round_number: int) -> DataFrame
     return parts.join(moves, "id", "left").select("id", F.coalesce("to", "label").alias("label"))
 
 
-def partition_kway(triples: DataFrame, k: int, ids: DataFrame | None = None, rounds: int = 6) -> DataFrame:
+def partition_kway(triples: DataFrame, k: int, ids: DataFrame | None = None, rounds: int = 8) -> DataFrame:
     """``id, node, part``: ``k`` parts of equal size, give or take one slice's rounding, with few links between them.
 
     Label propagation first finds communities: vertices take the label most

@@ -104,6 +104,14 @@ def predicate_stats(triples: DataFrame, mode: str = COMPAT) -> DataFrame:
     return joined.select("predicate", subjects, *PROFILE_COLUMNS[2:])
 
 
+def subject_case_runs_report(triples: DataFrame) -> DataFrame:
+    """Per predicate, the subject counts of both modes: ``subjects_compat`` and ``subjects_exact``."""
+    pairs = triples.select("predicate", "subject").distinct()
+    exact = pairs.groupBy("predicate").agg(F.count(F.lit(1)).alias("subjects_exact"))
+    compat = F.col("subjects_exact") - F.coalesce("merges", F.lit(0))
+    return exact.join(case_run_merges(pairs), "predicate", "left").select("predicate", compat.alias("subjects_compat"), "subjects_exact")
+
+
 def distinct_subjects(triples: DataFrame) -> DataFrame:
     """Every distinct subject once, exact strings."""
     return triples.select("subject").distinct()

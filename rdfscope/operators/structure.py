@@ -101,6 +101,22 @@ def type_property_support(triples: DataFrame, mode: str = COMPAT, profiles: Data
     )
 
 
+def characteristic_sets(triples: DataFrame) -> DataFrame:
+    """Record layouts: each exact set of predicates that subjects use, with its subjects and uses.
+
+    ``predicates`` is ascending, ``subjects`` counts the subjects with exactly
+    this set, and ``occurrences`` gives for each predicate, in the same order,
+    their distinct (subject, object) pairs. Repeated statements count once.
+    """
+    uses = triples.select("subject", "predicate", "object").distinct().groupBy("subject", "predicate").agg(F.count(F.lit(1)).alias("n"))
+    records = uses.groupBy("subject").agg(F.sort_array(F.collect_list(F.struct("predicate", "n"))).alias("uses"))
+    rows = records.select(F.col("uses.predicate").alias("predicates"), F.inline("uses"))
+    # Every subject of a set has one row for each of its predicates.
+    sums = rows.groupBy("predicates", "predicate").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("subjects"))
+    sets = sums.groupBy("predicates").agg(F.max("subjects").alias("subjects"), F.sort_array(F.collect_list(F.struct("predicate", "n"))).alias("uses"))
+    return sets.select("predicates", "subjects", F.col("uses.n").alias("occurrences"))
+
+
 def ontology_class_usage(vocabulary: DataFrame, triples: DataFrame) -> DataFrame:
     """For every class the vocabulary declares (``a owl:Class``): instances and type statements.
 
@@ -125,5 +141,5 @@ def ontology_class_usage(vocabulary: DataFrame, triples: DataFrame) -> DataFrame
 
 __all__ = [
     "subject_profiles", "type_predicate_incidence", "type_coverage", "coherence",
-    "type_property_support", "ontology_class_usage",
+    "type_property_support", "characteristic_sets", "ontology_class_usage",
 ]

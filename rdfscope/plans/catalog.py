@@ -365,3 +365,27 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_partition_kway(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     return graph.partition_kway(triples_table(spark, folder), k)
+
+
+# ---------------------------------------------------------------- two versions of a dump
+
+
+def characteristic_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return structure.characteristic_sets(triples_table(spark, folder))
+
+
+def subject_case_runs_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far ignoring letter case changes each predicate's subject count in the later release."""
+    return profile.subject_case_runs_report(table(spark, folder, "next_statements"))
+
+
+def dump_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the later release of the dump adds to and removes from the first."""
+    versions = (table(spark, folder, name) for name in ("statements", "next_statements"))
+    return jobs.dump_diff_job(*versions, new_output_dir(spark, "dump-diff"))
+
+
+def vertex_id_dictionary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertex ids that both releases of the dump share."""
+    versions = (table(spark, folder, name) for name in ("statements", "next_statements"))
+    return jobs.vertex_id_dictionary_job(*versions, new_output_dir(spark, "vertex-dictionary"))

@@ -19,9 +19,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfscope.functions.terms import COMPAT, check_mode
+from rdfscope.functions.terms import COMPAT, STANDARD, check_mode
 from rdfscope.operators import filters, graph, profile, sorting, structure
 from rdfscope.operators.combine import one_row
+from rdfscope.operators.numbering import with_positions
 from rdfscope.session import materialize
 from rdfscope.sources import lines as line_sources
 from rdfscope.sources.tsv import count_written, read_tab_triples, tsv_text, write_lines, write_tsv
@@ -170,6 +171,44 @@ def write_metis(triples: DataFrame, output: str, mode: str = COMPAT) -> DataFram
     return graph_lines
 
 
+def dump_diff_job(older: DataFrame, newer: DataFrame, output: str) -> DataFrame:
+    """Write what a newer version of a quad dump adds and removes as N-Quads text: ``added/`` and ``removed/``.
+
+    Statements compare by subject, predicate, object and context, two null
+    contexts (the default graph) being equal; repeats count once. Returns the
+    changed statements with ``change``, 'added' or 'removed'.
+    """
+    quad = ["subject", "predicate", "object", "context"]
+    both = older.select(*quad, F.lit(False).alias("new")).unionByName(newer.select(*quad, F.lit(True).alias("new")))
+    found = both.groupBy(*quad).agg(F.bool_and("new").alias("added"), F.bool_or("new").alias("in_newer"))
+    changed = found.filter(F.col("added") | ~F.col("in_newer"))
+    changes = materialize(changed.select(*quad, F.when(F.col("added"), "added").otherwise("removed").alias("change")))
+    for change in ("added", "removed"):
+        text = F.concat_ws(" ", *quad, F.lit("."))
+        write_lines(changes.filter(F.col("change") == change).select(text.alias("text")), f"{output}/{change}")
+    return changes
+
+
+def vertex_id_dictionary_job(first: DataFrame, latest: DataFrame, output: str) -> DataFrame:
+    """Number the vertices of two versions of a dump so that no id ever changes.
+
+    Writes ``dictionary/`` (``id, node``; the first version's ids, then those
+    of vertices that are new in the latest one, which follow on without gaps)
+    and ``adjacency/``, the latest version's neighbour lists with these ids.
+    Returns the dictionary with ``in_latest``.
+    """
+    spark = first.sparkSession
+    graph.node_ids(first).select("id", "node").write.mode("errorifexists").parquet(f"{output}/dictionary/version=1")
+    known = spark.read.parquet(f"{output}/dictionary/version=1")
+    present = graph.vertices(latest)
+    new = with_positions(present.join(known, "node", "left_anti"), ["node"], "id")
+    new.select((F.col("id") + known.count()).alias("id"), "node").write.parquet(f"{output}/dictionary/version=2")
+    dictionary = spark.read.parquet(f"{output}/dictionary").select("id", "node")
+    graph.adjacency_lists(latest, STANDARD, dictionary).write.parquet(f"{output}/adjacency")
+    marked = dictionary.join(present.withColumn("here", F.lit(True)), "node", "left")
+    return marked.select("id", "node", F.coalesce("here", F.lit(False)).alias("in_latest"))
+
+
 def tsv_export_roundtrip(triples: DataFrame, output: str) -> DataFrame:
     """Write triples as tab-separated text into a new folder and read the folder back."""
     write_tsv(triples, output, ["subject", "predicate", "object"])

@@ -10,7 +10,7 @@ import pytest
 from rdfscope.plans import catalog, reference_sql
 from tests.helpers import bag, rows_of
 
-TABLES = ["statements", "nt_lines", "nq_lines", "tsv_lines", "ontology_lines"]
+TABLES = ["statements", "next_statements", "nt_lines", "nq_lines", "tsv_lines", "ontology_lines"]
 QUERIES = sorted(reference_sql.all_queries())
 
 
