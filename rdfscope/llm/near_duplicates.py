@@ -7,7 +7,10 @@ in it. Agreement on the first ``DEPTH`` values in any order puts two
 documents in one region. A region that is small is compared as a whole, on
 the full shingle sets. A large one is sorted by its members' signatures in
 several orders and compared in overlapping windows: there a pair must share a
-longer prefix the denser its surroundings are.
+longer prefix the denser its surroundings are. Most of a large family is one
+component after that. What the windows left apart from it is then compared,
+block by block, with everything that agrees with it in some order, so no
+document of a large region is compared with less than one of a small region.
 
 Documents with equal shingle sets are one class from the start, so thousands
 of copies cost no more than one.
@@ -103,15 +106,13 @@ def _cells(members: DataFrame, cell_size: int) -> DataFrame:
     A region beyond that size is sorted by signature in 8 orders and cut into
     windows that overlap by half.
     """
-    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("_region"))
-    sized = members.join(sizes, "component")
     columns = ["set_id", "doc_id", "text_key"]
-    small = sized.filter(F.col("_region") <= cell_size).select(F.struct("component", F.lit(-1).alias("order"), F.lit(-1).cast("long").alias("part")).alias("cell"), *columns)
+    small = members.filter(F.col("region_size") <= cell_size).select(F.struct("component", F.lit(-1).alias("order"), F.lit(-1).cast("long").alias("part")).alias("cell"), *columns)
     n_bytes = TREES * DEPTH
     turn = F.posexplode(F.array(*[
         F.concat(F.expr(f"substring(signature, {at + 1}, {n_bytes})"), F.expr(f"substring(signature, 1, {at})")) for at in range(0, n_bytes, n_bytes // 8)
     ])).alias("order", "_turned")
-    large = sized.filter(F.col("_region") > cell_size).select("component", "n_shingles", *columns, turn)
+    large = members.filter(F.col("region_size") > cell_size).select("component", "n_shingles", *columns, turn)
     layout = ranged_layout(large, ["component", "order", "_turned", "set_id"])
     so_far = F.sum("n_shingles").over(Window.partitionBy("_pid").orderBy("_local"))
     totals = layout.groupBy("_pid").agg(F.sum("n_shingles").alias("_n"))
@@ -122,6 +123,34 @@ def _cells(members: DataFrame, cell_size: int) -> DataFrame:
     return small.unionByName(windows.select(F.struct("component", "order", "part").alias("cell"), *columns))
 
 
+def _cells_across(sets: DataFrame, labels: DataFrame, cell_size: int) -> DataFrame:
+    """``cell, set_id, doc_id, text_key``: what shares a tree prefix but is in different components of ``labels``.
+
+    Of the sets with one prefix, those outside its largest component are dealt
+    into blocks, and so are all of them; each pair of blocks is a cell.
+    """
+    component = F.coalesce("component", "set_id").alias("component")
+    placed = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = placed.select("set_id", "doc_id", "text_key", "n_shingles", component, F.explode("prefixes").alias("prefix"))
+    parts = placed.groupBy("prefix", "component").agg(F.sum("n_shingles").alias("n"))
+    shared = parts.groupBy("prefix").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).filter("n > main.n")
+    blocks = shared.select(
+        "prefix",
+        F.col("main.component").alias("main"),
+        F.ceil(2 * F.col("n") / cell_size).alias("n_all"),
+        F.ceil(2 * (F.col("n") - F.col("main.n")) / cell_size).alias("n_apart"),
+    )
+
+    def cells(apart: Column, block: Column) -> Column:
+        return F.struct("prefix", apart.alias("apart"), block.alias("block"))
+
+    place = F.xxhash64("set_id")
+    with_all = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n_apart") - 1), lambda i: cells(i, F.pmod(place, "n_all")))
+    itself = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n_all") - 1), lambda i: cells(F.pmod(place, "n_apart"), i))
+    own = F.when(F.col("component") == F.col("main"), with_all).otherwise(F.array_union(with_all, itself))
+    return placed.join(blocks, "prefix").select(F.explode(own).alias("cell"), "set_id", "doc_id", "text_key")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85, cell_size: int = 1_000_000) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
@@ -146,14 +175,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85, cell_size
     prefixes = sets.select("set_id", F.explode("prefixes").alias("prefix"))
     shared = prefixes.groupBy("prefix").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high")
     regions = component_labels(prefixes.join(shared.select("prefix", "low"), "prefix").select("set_id", "low"))
-    members = sets.drop("prefixes").join(regions.withColumnRenamed("node", "set_id"), "set_id")
-
-    cells = _cells(work.store(members), cell_size)
-    same = (F.col("c.doc_id").eqNullSafe(F.col("t.doc_id"))) & (F.col("c.text_key") == F.col("t.text_key"))
-    compared = texts.alias("t").join(cells.alias("c"), same).select("c.cell", "c.set_id", "t.text")
-    compared = compared.groupBy("cell", "set_id").agg(F.first("text").alias("text"))
-    links = compared.groupBy("cell").applyInArrow(linker(size, percent), "a long, b long")
-    return _labelled(sketches, component_labels(links))
+    members = work.store(sets.drop("prefixes").join(regions.withColumnRenamed("node", "set_id"), "set_id"))
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("region_size"))
+    members = members.join(sizes, "component")
+
+    def links(cells: DataFrame) -> DataFrame:
+        same = (F.col("c.doc_id").eqNullSafe(F.col("t.doc_id"))) & (F.col("c.text_key") == F.col("t.text_key"))
+        compared = texts.alias("t").join(cells.alias("c"), same).select("c.cell", "c.set_id", "t.text")
+        compared = compared.groupBy("cell", "set_id").agg(F.first("text").alias("text"))
+        return compared.groupBy("cell").applyInArrow(linker(size, percent), "a long, b long")
+
+    labels = work.store(component_labels(links(_cells(members, cell_size))))
+    large = sets.join(members.filter(F.col("region_size") > cell_size), "set_id", "left_semi")
+    across = work.store(_cells_across(large, labels, cell_size))  # its size, often none, decides how the texts are joined
+    return _labelled(sketches, component_labels(labels.select("node", "component").union(links(across))))
 
 
 def _labelled(sketches: DataFrame, labels: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def components(texts: list[str | None], percent: int = 85) -> list[int]:
     return low
 
 
-@pytest.mark.parametrize("cell_size", [1_000_000, 3_000])
+@pytest.mark.parametrize("cell_size", [1_000_000, 3_000, 400])
 def test_near_duplicates_match_all_pairs(spark, cell_size):
     texts: list[str | None] = [None, "", "two words", "Two  WORDS", "two words more"]
     for family in range(4):
@@ -61,6 +61,20 @@ def test_near_duplicates_match_all_pairs(spark, cell_size):
     assert [r.kept for r in rows] == [i == low for i, low in enumerate(expected)]
 
 
+def test_what_windows_left_apart_meets_in_a_cell(spark):
+    prefixes = {i: [i % 2, 10 + i % 3, 100 + i] for i in range(40)}
+    labels = {i: 0 if i < 25 else i for i in prefixes}  # one large component, and sets on their own
+    sets = spark.createDataFrame([(i, i, "k", 10, own) for i, own in prefixes.items()], "set_id long, doc_id long, text_key string, n_shingles long, prefixes array<long>")
+    linked = spark.createDataFrame([(i, 0) for i in range(25)], "node long, component long")
+    cells: dict[tuple, set[int]] = {}
+    for row in near_duplicates._cells_across(sets, linked, 100).collect():
+        cells.setdefault(tuple(row.cell), set()).add(row.set_id)
+    met = {(a, b) for members in cells.values() for a in members for b in members}
+    assert met >= {(a, b) for a in prefixes for b in prefixes if labels[a] != labels[b] and set(prefixes[a]) & set(prefixes[b])}
+    assert max(map(len, cells.values())) < 25  # blocks, not whole groups
+    assert near_duplicates._cells_across(sets.filter("set_id < 25"), linked, 100).count() == 0
+
+
 def test_near_duplicates_take_odd_rows(odd_docs, no_docs):
     kept = near_duplicates.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
