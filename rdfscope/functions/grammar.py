@@ -36,3 +36,6 @@ NTRIPLES_LINE = rf"(?s)^ *{_SUBJECT} +{_PREDICATE} +{_OBJECT}{_END}"
 
 # One N-Quads statement; group 4 is the optional graph term.
 NQUADS_LINE = rf"(?s)^ *{_SUBJECT} +{_PREDICATE} +{_OBJECT}(?: +{_GRAPH})?{_END}"
+
+# An N-Triples statement from a tab-separated dump, whose closing '.' may be missing.
+TAB_STATEMENT_LINE = rf"(?s)^ *{_SUBJECT} +{_PREDICATE} +{_OBJECT} *(?:\. *)?(?:#.*)?\z"

@@ -212,6 +212,24 @@ def graph_predicate_stats(quads: DataFrame) -> DataFrame:
     )
 
 
+def graph_dataset_stats(quads: DataFrame, profile: DataFrame) -> DataFrame:
+    """``context`` and the ten dataset measures of each graph in standard mode, from that graph's statements alone.
+
+    ``profile`` is the graphs' :func:`graph_predicate_stats`.
+    """
+    sums = [F.sum(c).cast("long").alias(c) for c in PROFILE_COLUMNS[3:]]
+    means = [F.avg("objects").alias("avg_in"), F.avg("subjects").alias("avg_out")]
+    is_type = terms.is_type_exact("predicate")
+    distinct = quads.groupBy(F.col("context").alias("_graph")).agg(
+        F.count_distinct(F.when(is_type, F.col("subject"))).alias("entities"),
+        F.count_distinct("subject").alias("subjects"),
+        F.count_distinct("object").alias("objects"),
+        F.count_distinct(F.when(is_type, F.col("object"))).alias("classes"),
+    )
+    joined = profile.groupBy("context").agg(*means, *sums).join(distinct, F.col("context").eqNullSafe(F.col("_graph")))
+    return joined.select("context", *DATASET_COLUMNS)
+
+
 def graph_sizes(quads: DataFrame) -> DataFrame:
     """Per context: statements, distinct statements and distinct terms by position."""
     statement = F.struct("subject", "predicate", "object")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfscope.functions.terms import COMPAT, STANDARD
-from rdfscope.operators import filters, graph, profile, sorting, structure
+from rdfscope.operators import filters, graph, profile, ranking, sorting, structure
 from rdfscope.plans import jobs
 from rdfscope.session import new_output_dir
 from rdfscope.sources import lines as line_sources
@@ -367,6 +367,43 @@ def graph_partition_kway(spark: SparkSession, folder: str, k: int = 8) -> DataFr
     return graph.partition_kway(triples_table(spark, folder), k)
 
 
+def resource_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.pagerank(triples_table(spark, folder))
+
+
+def partition_dump_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump in eight parts along its link graph, each written to its own folder."""
+    return jobs.partition_dump_job(table(spark, folder, "nt_lines"), new_output_dir(spark, "parts"))
+
+
+# ---------------------------------------------------------------- several dumps, or a dump and its vocabulary
+
+
+def merge_dumps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The N-Triples, N-Quads and tab-separated dumps as one dump without repeats."""
+    dumps = (table(spark, folder, name) for name in ("nt_lines", "nq_lines", "tsv_lines"))
+    return jobs.merge_dumps_job(*dumps, new_output_dir(spark, "merged"))
+
+
+def infer_types_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Types that the dump states or that follow from its vocabulary."""
+    return jobs.infer_types_job(*_dump_and_vocabulary(spark, folder), new_output_dir(spark, "inferred-types"))
+
+
+def vocabulary_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements of the dump that break its vocabulary."""
+    return jobs.vocabulary_check_job(*_dump_and_vocabulary(spark, folder), new_output_dir(spark, "vocabulary-check"))
+
+
+def predicate_stats_by_graph_standard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics report of an N-Quads dump, graph by graph."""
+    return jobs.graph_statistics_job(table(spark, folder, "nq_lines"), new_output_dir(spark, "graph-statistics"))
+
+
+def _dump_and_vocabulary(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return table(spark, folder, "nt_lines"), table(spark, folder, "ontology_lines")
+
+
 # ---------------------------------------------------------------- two versions of a dump
 
 

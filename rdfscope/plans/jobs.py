@@ -19,11 +19,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfscope.functions.terms import COMPAT, STANDARD, check_mode
-from rdfscope.operators import filters, graph, profile, sorting, structure
+from rdfscope.functions.terms import COMPAT, RDF_TYPE, STANDARD, check_mode, is_iri, is_type_exact
+from rdfscope.operators import filters, graph, profile, sorting, structure, vocabulary
 from rdfscope.operators.combine import one_row
 from rdfscope.operators.numbering import with_positions
-from rdfscope.session import materialize
+from rdfscope.session import Workspace, materialize
 from rdfscope.sources import lines as line_sources
 from rdfscope.sources.tsv import count_written, read_tab_triples, tsv_text, write_lines, write_tsv
 
@@ -209,6 +209,89 @@ def vertex_id_dictionary_job(first: DataFrame, latest: DataFrame, output: str) -
     return marked.select("id", "node", F.coalesce("here", F.lit(False)).alias("in_latest"))
 
 
+def _write_ntriples(triples: DataFrame, output: str) -> None:
+    write_lines(triples.select(F.concat_ws(" ", "subject", "predicate", "object", F.lit(".")).alias("text")), output)
+
+
+def graph_statistics_job(lines: DataFrame, output: str) -> DataFrame:
+    """Profile every graph of an N-Quads dump by itself and write the report.
+
+    Writes tab-separated text whose first field is the graph, empty for the
+    default graph: ``prop/`` (the profile per predicate), ``sub/``, ``obj/``
+    and ``class/`` (vocabularies) and ``stat/`` (the ten dataset measures).
+    Returns the profile.
+    """
+    work = Workspace(lines.sparkSession, "graph-statistics")
+    quads = work.store(line_sources.load_nquads(lines))
+    prop = work.store(profile.graph_predicate_stats(quads).select("context", *profile.PROFILE_COLUMNS))
+    write_tsv(prop, f"{output}/prop")
+    write_tsv(quads.select("context", "subject").distinct(), f"{output}/sub")
+    write_tsv(quads.select("context", "object").distinct(), f"{output}/obj")
+    write_tsv(quads.filter(is_type_exact("predicate")).select("context", "object").distinct(), f"{output}/class")
+    write_tsv(profile.graph_dataset_stats(quads, prop), f"{output}/stat")
+    return prop
+
+
+def merge_dumps_job(ntriples: DataFrame, nquads: DataFrame, tab_lines: DataFrame, output: str) -> DataFrame:
+    """Merge three kinds of dump into one N-Triples dump that holds each statement once.
+
+    Graph terms are dropped, and so are lines that are no statement. Returns
+    the statements with ``occurrences``, the number of lines that state each.
+    """
+    triple = ["subject", "predicate", "object"]
+    loaded = line_sources.load_ntriples(ntriples).unionByName(line_sources.load_nquads(nquads).select(*triple))
+    everything = loaded.unionByName(line_sources.load_tab_statements(tab_lines))
+    merged = everything.groupBy(*triple).agg(F.count(F.lit(1)).alias("occurrences"))
+    merged = Workspace(ntriples.sparkSession, "merge").store(merged)
+    _write_ntriples(merged, output)
+    return merged
+
+
+def infer_types_job(lines: DataFrame, vocabulary_lines: DataFrame, output: str) -> DataFrame:
+    """Write the type statements that follow from a vocabulary and that the dump lacks, as N-Triples text.
+
+    Returns all types, see :func:`rdfscope.operators.vocabulary.inferred_types`.
+    """
+    work = Workspace(lines.sparkSession, "infer-types")
+    triples, declarations = (work.store(line_sources.load_ntriples(table)) for table in (lines, vocabulary_lines))
+    types = work.store(vocabulary.inferred_types(triples, declarations))
+    missing = types.filter(~F.col("stated"))
+    _write_ntriples(missing.select("subject", F.lit(RDF_TYPE).alias("predicate"), F.col("class").alias("object")), output)
+    return types
+
+
+def vocabulary_check_job(lines: DataFrame, vocabulary_lines: DataFrame, output: str) -> DataFrame:
+    """Set aside the statements of a dump that break its vocabulary.
+
+    Writes them to ``quarantine/`` as Parquet with their line's ``file`` and
+    ``offset`` and their ``problem``, and all others to ``statements/`` as
+    N-Triples text. Returns the quarantine read back.
+    """
+    statements = line_sources.load_ntriples(lines, keep=("file", "offset"))
+    found = vocabulary.with_problem(statements, line_sources.load_ntriples(vocabulary_lines))
+    checked = Workspace(lines.sparkSession, "vocabulary-check").store(found)
+    checked.filter("problem IS NOT NULL").write.mode("errorifexists").parquet(f"{output}/quarantine")
+    _write_ntriples(checked.filter("problem IS NULL"), f"{output}/statements")
+    return lines.sparkSession.read.parquet(f"{output}/quarantine")
+
+
+def partition_dump_job(lines: DataFrame, output: str, k: int = 8) -> DataFrame:
+    """Split a dump into ``k`` parts with few links between them, one folder ``part=<n>`` of N-Triples text each.
+
+    A statement goes where its subject is. Returns the statements with
+    ``part`` and ``object_part``, which is null unless the object is an IRI.
+    """
+    work = Workspace(lines.sparkSession, "partition-dump")
+    triples = work.store(line_sources.load_ntriples(lines))
+    parts = work.store(graph.partition_kway(triples, k).select("node", "part"))
+    of_objects = parts.filter(is_iri("node")).select(F.col("node").alias("object"), F.col("part").alias("object_part"))
+    placed = triples.join(parts.withColumnRenamed("node", "subject"), "subject").join(of_objects, "object", "left")
+    placed = work.store(placed.select("subject", "predicate", "object", "part", "object_part"))
+    text = F.concat_ws(" ", "subject", "predicate", "object", F.lit(".")).alias("value")
+    placed.select("part", text).write.mode("errorifexists").partitionBy("part").text(output)
+    return placed
+
+
 def tsv_export_roundtrip(triples: DataFrame, output: str) -> DataFrame:
     """Write triples as tab-separated text into a new folder and read the folder back."""
     write_tsv(triples, output, ["subject", "predicate", "object"])

@@ -105,6 +105,12 @@ def load_nquads(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.filter(F.col(_ACCEPTED)).select(*keep, "subject", "predicate", "object", "context")
 
 
+def load_tab_statements(lines: DataFrame) -> DataFrame:
+    """Load a tab-separated dump by the rules of :func:`load_ntriples`, with or without the closing dot."""
+    parsed = _parsed(lines.select("line"), grammar.TAB_STATEMENT_LINE, ["subject", "predicate", "object"])
+    return parsed.filter(F.col(_ACCEPTED)).select("subject", "predicate", "object")
+
+
 def rejected_lines(lines: DataFrame, keep: Sequence[str] = ("file", "offset")) -> DataFrame:
     """The lines :func:`load_ntriples` drops, unchanged (tabs not replaced).
 
