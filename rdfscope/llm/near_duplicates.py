@@ -34,6 +34,9 @@ from rdfscope.session import Workspace
 TREES, DEPTH = 32, 8
 """A pair of similarity 0.85 shares its first 8 values in one of 32 orders with probability 0.99996."""
 
+CLEANING = {"percent": 80, "trees": 48, "depth": 7}
+"""For cleaning a corpus: a pair of similarity 0.8 shares its first 7 values in one of 48 orders with probability 0.99998."""
+
 
 def sketcher(size: int, trees: int = TREES, depth: int = DEPTH):
     """Task function: ``doc_id, text_key, text`` to the set's size, hash, tree prefixes and signature."""
@@ -100,15 +103,14 @@ def linker(size: int, percent: int):
     return link
 
 
-def _cells(members: DataFrame, cell_size: int) -> DataFrame:
+def _cells(members: DataFrame, cell_size: int, n_bytes: int = TREES * DEPTH) -> DataFrame:
     """``cell, set_id, doc_id, text_key``: what is compared together, of at most about ``cell_size`` shingles.
 
-    A region beyond that size is sorted by signature in 8 orders and cut into
-    windows that overlap by half.
+    A region beyond that size is sorted by signature, of ``n_bytes``, in 8
+    orders and cut into windows that overlap by half.
     """
     columns = ["set_id", "doc_id", "text_key"]
     small = members.filter(F.col("region_size") <= cell_size).select(F.struct("component", F.lit(-1).alias("order"), F.lit(-1).cast("long").alias("part")).alias("cell"), *columns)
-    n_bytes = TREES * DEPTH
     turn = F.posexplode(F.array(*[
         F.concat(F.expr(f"substring(signature, {at + 1}, {n_bytes})"), F.expr(f"substring(signature, 1, {at})")) for at in range(0, n_bytes, n_bytes // 8)
     ])).alias("order", "_turned")
@@ -151,12 +153,15 @@ def _cells_across(sets: DataFrame, labels: DataFrame, cell_size: int) -> DataFra
     return placed.join(blocks, "prefix").select(F.explode(own).alias("cell"), "set_id", "doc_id", "text_key")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85, cell_size: int = 1_000_000) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, size: int = 5, percent: int = 85, cell_size: int = 1_000_000, trees: int = TREES, depth: int = DEPTH
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
     Words are separated by ASCII white space and A to Z are lower-cased. Two
     documents are linked when their sets of ``size``-word shingles have
-    ``100 * intersection >= percent * union``. ``component_id`` is the
+    ``100 * intersection >= percent * union``; a lower ``percent`` needs more
+    ``trees`` or less ``depth`` to meet all such pairs. ``component_id`` is the
     smallest ``doc_id`` reachable over links, and ``kept`` says that it is the
     document's own. A null, empty or blank text has no shingles and is linked
     with nothing. Rows with a null ``doc_id`` count as copies without a name:
@@ -166,7 +171,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85, cell_size
     work = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.md5("text").alias("text_key"), "text")
     sketches = work.store(texts.mapInArrow(
-        sketcher(size), "doc_id long, text_key string, n_shingles long, set_id long, prefixes array<long>, signature binary"
+        sketcher(size, trees, depth), "doc_id long, text_key string, n_shingles long, set_id long, prefixes array<long>, signature binary"
     ))
     one = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n_shingles", "prefixes", "signature")
     sets = sketches.filter("set_id is not null").groupBy("set_id").agg(F.min(one).alias("one")).select("set_id", "one.*")
@@ -185,7 +190,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85, cell_size
         compared = compared.groupBy("cell", "set_id").agg(F.first("text").alias("text"))
         return compared.groupBy("cell").applyInArrow(linker(size, percent), "a long, b long")
 
-    labels = work.store(component_labels(links(_cells(members, cell_size))))
+    labels = work.store(component_labels(links(_cells(members, cell_size, trees * depth))))
     large = sets.join(members.filter(F.col("region_size") > cell_size), "set_id", "left_semi")
     across = work.store(_cells_across(large, labels, cell_size))  # its size, often none, decides how the texts are joined
     return _labelled(sketches, component_labels(labels.select("node", "component").union(links(across))))
@@ -212,10 +217,14 @@ def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate component: that of the smallest ``doc_id``.
 
-    Rows with equal ``doc_id`` and text are one document. Rows with a null
-    ``doc_id`` stay as they are: no result could name the one to keep.
+    Documents are linked from a similarity of 0.8 on. Rows with equal
+    ``doc_id`` and text are one document. One with a null ``doc_id`` stays
+    only if its component has no other id, and then alone.
     """
-    named = docs.filter("doc_id is not null")
-    kept = near_duplicates(named).filter("kept").select("doc_id").distinct()
-    one_of_each = named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return one_of_each.unionByName(docs.filter("doc_id is null"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), **CLEANING)
+    components = found.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    ids = keyed.select("key", "row.doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = components.join(ids, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

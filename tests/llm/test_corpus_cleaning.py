@@ -82,6 +82,17 @@ def test_near_duplicates_take_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_cleaning_keeps_one_of_similar_and_of_unnamed_texts(spark):
+    words = prose(70, 104).split()
+    similar = " ".join([*words[:50], "new", "word", "here", *words[53:]])  # 93 of 107 shingles are common
+    less = " ".join([*words[:30], "new", *words[31:60], "word", *words[61:]])  # 90 of 110, which is 0.818
+    assert 0.8 < len(shingles(less) & shingles(" ".join(words))) / len(shingles(less) | shingles(" ".join(words))) < 0.85
+    unnamed = prose(71, 100)
+    rows = [(3, " ".join(words)), (2, less), (4, similar), (None, " ".join(words)), (None, unnamed), (None, unnamed), (None, unnamed + " end"), (5, prose(72, 90)), (5, prose(73, 90))]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 2, 5, 5]
+
+
 def test_benchmark_passages_are_found_whole(spark, odd_docs, no_docs):
     item, short = prose(50, 14), "alpha beta"
     words = item.split()
