@@ -1,11 +1,12 @@
 """Find credentials in texts, also where they are wrapped in encodings.
 
-Each text starts a worklist of layers. A layer is scanned for secrets; every
-encoded stretch in it (percent escapes, Unicode escapes, base64, compressed
-data within base64) is decoded and joins the list as a layer of its own. The
-list runs dry because a layer that was seen before is not taken again. A
+Each text starts a worklist of layers. A layer is scanned for secrets. With
+its percent and Unicode escapes decoded it is a layer again, as one text, so a
+name in clear meets its escaped value; so is the content of every base64
+stretch, compressed or not. The list runs dry because a layer that was seen
+before is not taken again. Each layer knows where its parts come from: a
 secret found below the surface is reported at the encoded stretch of the
-original text that hides it.
+original text that hides it, with what belongs to it in clear.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import bz2
 import re
 import zlib
 from base64 import b64decode
+from bisect import bisect_right
 from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -81,37 +84,93 @@ def readable(data: bytes) -> str | None:
     return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
-def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
-    """``start, end, content`` of every encoded stretch of ``text``."""
-    if ESCAPED.search(text):
-        for word in re.finditer(r"\S+", text):
-            if ESCAPED.search(word[0]):
-                plain = CODE_UNIT.sub(lambda unit: chr(int(unit[1] or unit[2], 16)), word[0])
-                plain = plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-                yield *word.span(), unquote(plain)
-    for found in BASE64.finditer(text):
+class Part(NamedTuple):
+    """A part of a layer from ``at`` on, and the stretch of the layer above that it comes from."""
+
+    at: int
+    start: int
+    end: int
+    decoded: bool
+
+
+class Layer(NamedTuple):
+    """A text and the parts that it was made of; the original text has none."""
+
+    text: str
+    parts: list[Part]
+    above: Layer | None
+    depth: int
+
+    def origin(self, start: int, end: int) -> tuple[int, int] | None:
+        """Where ``start`` to ``end`` stands in the original text; null if nothing of it was decoded in this layer."""
+        layer = self
+        while layer.above:
+            first, last = (layer.parts[bisect_right(layer.parts, at, key=lambda part: part.at) - 1] for at in (start, end - 1))
+            if first is last and not first.decoded:
+                return None
+            start = first.start if first.decoded else first.start + start - first.at
+            end = last.end if last.decoded else last.start + end - last.at
+            layer = layer.above
+        return start, end
+
+    def secrets(self) -> Iterator[tuple[str, int, int]]:
+        """What stands openly in the text, and in each decoded part if it is read alone."""
+        yield from scan(self.text)
+        for part, after in zip(self.parts, [*self.parts[1:], None], strict=True) if len(self.parts) > 1 else ():
+            if part.decoded:
+                for kind, start, end in scan(self.text[part.at : after.at if after else None]):
+                    yield kind, part.at + start, part.at + end
+
+
+def unescape(layer: Layer) -> Layer | None:
+    """``layer`` with the escapes in its words decoded; null if it has none."""
+    if not ESCAPED.search(layer.text):
+        return None
+    texts, parts, size, done = [], [], 0, 0
+    for word in re.finditer(r"\S+", layer.text):
+        if ESCAPED.search(word[0]):
+            plain = CODE_UNIT.sub(lambda unit: chr(int(unit[1] or unit[2], 16)), word[0])
+            plain = unquote(plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace"))
+            for text, start, end, decoded in ((layer.text[done : word.start()], done, word.start(), False), (plain, *word.span(), True)):
+                if text:
+                    texts.append(text)
+                    parts.append(Part(size, start, end, decoded))
+                    size += len(text)
+            done = word.end()
+    if done < len(layer.text):
+        texts.append(layer.text[done:])
+        parts.append(Part(size, done, len(layer.text), False))
+    return Layer("".join(texts), parts, layer, layer.depth + 1)
+
+
+def unwrap(layer: Layer) -> Iterator[Layer]:
+    """The layers right below ``layer``."""
+    if plain := unescape(layer):
+        yield plain
+    for found in BASE64.finditer(layer.text):
         packed = found[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
             plain = readable(unpacked(b64decode(packed + "=" * (-len(packed) % 4))))
         except binascii.Error:
             continue
         if plain:
-            yield *found.span(), plain
+            yield Layer(plain, [Part(0, *found.span(), True)], layer, layer.depth + 1)
 
 
 def find_in_text(text: str) -> list[tuple[str, int, int, int]]:
     """``kind, start, end, layer`` of every secret; layer 0 is the text itself, 1 what it encodes, and so on."""
     found: dict[tuple[str, int, int], int] = {}
-    seen = {text}
-    worklist: list[tuple[str, int, int, int]] = [(text, 0, 0, 0)]
-    for layer, start, end, depth in worklist:
-        for kind, a, b in scan(layer):
-            found.setdefault((kind, start, end) if depth else (kind, a, b), depth)
-        for a, b, plain in unwrap(layer):
-            origin = (start, end) if depth else (a, b)
-            if plain != layer and (plain, *origin) not in seen:
-                seen.add((plain, *origin))
-                worklist.append((plain, *origin, depth + 1))
+    seen = {(text, 0, len(text))}
+    worklist = [Layer(text, [], None, 0)]
+    for layer in worklist:
+        for kind, start, end in layer.secrets():
+            if origin := layer.origin(start, end):
+                found.setdefault((kind, *origin), layer.depth)
+        for below in unwrap(layer):
+            origin = below.text and below.origin(0, len(below.text))
+            if origin and (below.text, *origin) not in seen:
+                seen.add((below.text, *origin))
+                worklist.append(below)
     order = sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [(*span, found[span]) for span in order]
 
