@@ -1,10 +1,11 @@
 """Find credentials in texts, also where they are wrapped in encodings.
 
-Each text starts a worklist of layers. A layer is scanned for secrets. With
-its percent and Unicode escapes decoded it is a layer again, as one text, so a
+Each text is the first of its layers. A layer is scanned for secrets. With its
+percent and Unicode escapes decoded it is a layer again, as one text, so a
 name in clear meets its escaped value; so is the content of every base64
-stretch, compressed or not. The list runs dry because a layer that was seen
-before is not taken again. Each layer knows where its parts come from: a
+stretch, wrapped into lines or not, compressed or not. Layers are taken depth
+first, so only one of each depth is in memory, and they come to an end because
+one that was seen before is not taken again. Each layer knows where its parts come from: a
 secret found below the surface is reported at the encoded stretch of the
 original text that hides it, with what belongs to it in clear.
 """
@@ -17,6 +18,7 @@ import re
 import zlib
 from base64 import b64decode
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -39,8 +41,12 @@ ESCAPED = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 CODE_UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
-MAX_UNPACKED = 64 << 20
-"""Bytes that one compressed stretch may unpack to; a larger one is left packed, as it is built to exhaust memory."""
+NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
+WITHIN_CHARACTER = bytes(range(0x80, 0xC0))
+"""Bytes that continue a character of UTF-8."""
+
+CHUNK, OVERLAP = 64 << 20, 8 << 20
+"""Unpacked data is read in chunks of so many bytes, each after so many last characters of the one before."""
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -55,33 +61,58 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *found.span()
 
 
-def unpacked(data: bytes) -> bytes:
-    """``data`` without its compression, told by its first bytes; other data as it is."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            machine = zlib.decompressobj(47)  # either header
-            plain = machine.decompress(data, MAX_UNPACKED)
-            return plain if machine.eof else data
-        if data[:3] == b"BZh":
-            machine = bz2.BZ2Decompressor()
-            plain = machine.decompress(data, MAX_UNPACKED)
-            return plain if machine.eof else data
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(data) as reader:
-                plain = reader.read(MAX_UNPACKED)
-                return data if reader.read(1) else plain
-    except (zlib.error, OSError, EOFError, zstandard.ZstdError):
-        pass
-    return data
+def expanded(data: bytes) -> Iterator[bytes]:
+    """The content of compressed ``data`` in chunks; nothing if it is not compressed or breaks off in the first one."""
+    if data[:4] == b"\x28\xb5\x2f\xfd":
+        with zstandard.ZstdDecompressor().stream_reader(data) as reader:
+            while chunk := reader.read(CHUNK):
+                yield chunk
+        return
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        machine = zlib.decompressobj(47)  # either header
+    elif data[:3] == b"BZh":
+        machine = bz2.BZ2Decompressor()
+    else:
+        return
+    chunk = machine.decompress(data, CHUNK)
+    while not machine.eof:
+        after = machine.decompress(getattr(machine, "unconsumed_tail", b""), CHUNK)
+        if not after and not machine.eof:
+            if len(chunk) < CHUNK:
+                return
+            break
+        yield chunk
+        chunk = after
+    yield chunk
+
+
+def readable(chunks: Iterator[bytes]) -> Iterator[str]:
+    """Those of ``chunks`` that are text, each after the end of the one before."""
+    decoder, end = getincrementaldecoder("utf-8")(), ""
+    for chunk in chunks:
+        try:
+            text = end + decoder.decode(chunk, final=len(chunk) < CHUNK)
+        except UnicodeDecodeError:
+            decoder.reset()
+            end = ""
+            continue
+        is_text = text.replace("\t", "").replace("\n", "").replace("\r", "").isprintable()
+        end = text[-OVERLAP:] if is_text else ""
+        if text and is_text:
+            yield text
 
 
-def readable(data: bytes) -> str | None:
-    """``data`` as text, or null if it is not text."""
+def contents(data: bytes) -> Iterator[tuple[str, bool]]:
+    """The text in ``data``, and whether it was compressed."""
+    packed = False
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+        for text in readable(expanded(data)):
+            packed = True
+            yield text, True
+    except (zlib.error, OSError, EOFError, zstandard.ZstdError):
+        pass
+    if not packed:
+        yield from ((text, False) for text in readable(iter([data])))
 
 
 class Part(NamedTuple):
@@ -143,34 +174,80 @@ def unescape(layer: Layer) -> Layer | None:
     return Layer("".join(texts), parts, layer, layer.depth + 1)
 
 
+def base64_lines(text: str) -> Iterator[list[list[tuple[int, int]]]]:
+    """Stretches of base64 as the spans of their lines, in lists of which the first that has a content counts.
+
+    Each line is a stretch by itself. Consecutive lines of one width are one
+    too, with the shorter line after them or, if that is no part of it, without.
+    """
+    lines = [found.span() for found in BASE64.finditer(text)]
+    yield from ([[line]] for line in lines)
+    at = 0
+    while at < len(lines):
+        block, width = [lines[at]], lines[at][1] - lines[at][0]
+        while True:
+            at += 1
+            after = NEXT_LINE.match(text, block[-1][1]) if text[block[-1][1] - 1] != "=" else None
+            if not after or len(after[1]) != width:
+                break
+            block.append(after.span(1))
+        whole = [[*block, after.span(1)]] if after and len(after[1]) < width else []
+        if len(block) > 1:
+            whole.append(block)
+        if whole:
+            yield whole
+
+
+def decode_lines(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    """The content of base64 in ``lines`` of ``layer``; what was not compressed is known line by line."""
+    packed = "".join(layer.text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        data = b64decode(packed + "=" * (-len(packed) % 4))
+    except binascii.Error:
+        return
+    for text, compressed in contents(data):
+        parts = [Part(0, lines[0][0], lines[-1][1], True)]
+        if not compressed:
+            parts, at, done, width = [], 0, 0, lines[0][1] - lines[0][0]
+            for number, (start, end) in enumerate(lines):
+                first = -(-number * width * 3 // 4)
+                at += len(data[done:first].translate(None, WITHIN_CHARACTER))
+                parts.append(Part(at, start, end, True))
+                done = first
+        yield Layer(text, parts, layer, layer.depth + 1)
+
+
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers right below ``layer``."""
     if plain := unescape(layer):
         yield plain
-    for found in BASE64.finditer(layer.text):
-        packed = found[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            plain = readable(unpacked(b64decode(packed + "=" * (-len(packed) % 4))))
-        except binascii.Error:
-            continue
-        if plain:
-            yield Layer(plain, [Part(0, *found.span(), True)], layer, layer.depth + 1)
+    for stretches in base64_lines(layer.text):
+        for lines in stretches:
+            below = None
+            for below in decode_lines(layer, lines):
+                yield below
+            if below:
+                break
 
 
 def find_in_text(text: str) -> list[tuple[str, int, int, int]]:
     """``kind, start, end, layer`` of every secret; layer 0 is the text itself, 1 what it encodes, and so on."""
     found: dict[tuple[str, int, int], int] = {}
-    seen = {(text, 0, len(text))}
-    worklist = [Layer(text, [], None, 0)]
-    for layer in worklist:
+    seen: set[tuple[int, int, int]] = set()
+    open_layers = [iter([Layer(text, [], None, 0)])]
+    while open_layers:
+        layer = next(open_layers[-1], None)
+        if layer is None:
+            open_layers.pop()
+            continue
+        origin = layer.origin(0, len(layer.text)) if layer.text else None
+        if not origin or (hash(layer.text), *origin) in seen:
+            continue
+        seen.add((hash(layer.text), *origin))
         for kind, start, end in layer.secrets():
-            if origin := layer.origin(start, end):
-                found.setdefault((kind, *origin), layer.depth)
-        for below in unwrap(layer):
-            origin = below.text and below.origin(0, len(below.text))
-            if origin and (below.text, *origin) not in seen:
-                seen.add((below.text, *origin))
-                worklist.append(below)
+            if span := layer.origin(start, end):
+                found[kind, *span] = min(layer.depth, found.get((kind, *span), layer.depth))
+        open_layers.append(unwrap(layer))
     order = sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [(*span, found[span]) for span in order]
 
