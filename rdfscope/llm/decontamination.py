@@ -23,6 +23,8 @@ from rdfscope.llm.words import LETTERS_AND_DIGITS, slices, split_words
 from rdfscope.session import Workspace
 
 INDEX = "doc_ids array<long>, n_words array<long>, terms array<string>, n_uses binary, positions binary"
+RARE, NEAR = 5, 4
+"""A phrase is near if so many (``NEAR``) of its ``RARE`` rarest words are; of fewer different words, all must be."""
 MATCHES = "doc_id long, n_words long, n_hit long, items array<string>, near_items array<string>"
 
 
@@ -89,19 +91,50 @@ def occurrences(uses: list[np.ndarray]) -> np.ndarray:
     return starts
 
 
-def close_by(uses: list[np.ndarray], window: int, words: int = 5) -> np.ndarray:
-    """Where the rarest word stands with the next rarest ones, up to ``words`` in all, less than ``window`` words away."""
-    rarest = sorted(uses, key=len)[:words]
-    places = rarest[0]
-    for other in rarest[1:]:
-        if not len(places):
-            break
-        at = np.searchsorted(other, places - window + 1)
-        places = places[(at < len(other)) & (other[np.minimum(at, len(other) - 1)] < places + window)]
-    return places
+def close_by(uses: list[np.ndarray], window: int) -> np.ndarray:
+    """Where enough of the words, given rarest first, stand less than ``window`` words from one of the rarest.
+
+    As one word may be missing, the second rarest is looked around as well.
+    """
+    needed = min(len(uses), NEAR if len(uses) == RARE else RARE)
+    if sum(len(own) > 0 for own in uses) < needed:
+        return uses[0][:0]
+    places = np.concatenate(uses[: len(uses) - needed + 1])
+    near = np.zeros(len(places), np.int64)
+    for own in filter(len, uses):
+        at = np.searchsorted(own, places - window + 1)
+        near += (at < len(own)) & (own[np.minimum(at, len(own) - 1)] < places + window)
+    return places[near >= needed]
+
+
+def use_counter(blocks: list):
+    """Task function: index rows to how often they use the terms of each block."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros(len(block.value.terms), np.int64) for block in blocks]
+        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+            uses = np.frombuffer(batch["n_uses"][row].as_buffer(), "<i4")
+            for block, total in zip(blocks, totals, strict=True):
+                at = pc.fill_null(pc.index_in(pa.array(block.value.terms, pa.string()), batch["terms"][row].values), -1).to_numpy()
+                total[at >= 0] += uses[at[at >= 0]]
+        for number, total in enumerate(totals):
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), number)), pa.array(used), pa.array(total[used])], names=["block", "term", "n"])
+
+    return count
+
+
+def rarest_words(index: DataFrame, blocks: list) -> list[list[tuple[int, ...]]]:
+    """For each phrase of each block its rarest different words, by their uses in the whole ``index``."""
+    counts = [[0] * len(block.value.terms) for block in blocks]
+    used = index.select("terms", "n_uses").mapInArrow(use_counter(blocks), "block long, term long, n long")
+    for block, term, n in used.groupBy("block", "term").agg(F.sum("n")).toLocalIterator():
+        counts[block][term] = n
+    ranks = [np.argsort(np.lexsort((block.value.terms, own))).tolist() for block, own in zip(blocks, counts, strict=True)]
+    return [[tuple(sorted(set(phrase), key=rank.__getitem__)[:RARE]) for phrase in block.value.phrases] for block, rank in zip(blocks, ranks, strict=True)]
 
 
-def searcher(blocks: list, window: int):
+def searcher(blocks: list, rarest: list, window: int):
     """Task function: index rows to what each of their documents has in common with the blocks of phrases."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,17 +147,16 @@ def searcher(blocks: list, window: int):
             steps = np.zeros(counts.sum() + window * (len(counts) + 1) + 1, np.int64)
             exact: list[set[str]] = [set() for _ in counts]
             near: list[set[str]] = [set() for _ in counts]
-            for block in blocks:
+            for block, rare_words in zip(blocks, rarest, strict=True):
                 terms_here = pc.fill_null(pc.index_in(pa.array(block.value.terms, pa.string()), terms), -1).to_pylist()
-                lists = [None if t < 0 else positions[(ends[t - 1] if t else 0) : ends[t]] for t in terms_here]
-                for phrase, items in zip(block.value.phrases, block.value.items, strict=True):
+                lists = [positions[:0] if t < 0 else positions[(ends[t - 1] if t else 0) : ends[t]] for t in terms_here]
+                for phrase, rare, items in zip(block.value.phrases, rare_words.value, block.value.items, strict=True):
+                    near_places = close_by([lists[term] for term in rare], window)
                     uses = [lists[term] for term in phrase]
-                    if any(own is None for own in uses):
-                        continue
-                    starts = occurrences(uses)
+                    starts = occurrences(uses) if all(map(len, uses)) else positions[:0]
                     np.add.at(steps, starts, 1)
                     np.add.at(steps, starts + len(phrase), -1)
-                    for found, places in ((exact, starts), (near, close_by(uses, window))):
+                    for found, places in ((exact, starts), (near, near_places)):
                         for doc in np.unique(np.searchsorted(first, places, "right") - 1):
                             found[doc].update(items)
             hits = np.concatenate([[0], np.cumsum(np.cumsum(steps) > 0)])
@@ -143,14 +175,17 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     an item with fewer, but not none, is one phrase. ``n_hit`` counts the
     document's words inside any occurrence of any phrase, ``items`` are the
     ids of the items with an occurrence, as sorted strings. ``near_items``
-    are those with a phrase whose five rarest words stand close together in
-    any order. Null texts have no words; an item with a null id marks words
+    are those with a phrase of whose five rarest words, by their uses in all
+    of ``docs``, four stand close together in any order (all words of a phrase
+    that has fewer). Null texts have no words; an item with a null id marks words
     but is not listed. An empty table of documents gives an empty result, an
     empty table of items no hits.
     """
     context = docs.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in phrase_blocks(items, window)]
-    return build_index(docs, window).mapInArrow(searcher(blocks, window), MATCHES)
+    index = build_index(docs, window)
+    rarest = [context.broadcast(words) for words in rarest_words(index, blocks)] if blocks else []
+    return index.mapInArrow(searcher(blocks, rarest, window), MATCHES)
 
 
 def corpus_benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:

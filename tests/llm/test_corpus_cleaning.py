@@ -112,6 +112,15 @@ def test_benchmark_passages_are_found_whole(spark, odd_docs, no_docs):
     assert {r.n_hit for r in decontamination.benchmark_matches(odd_docs, items.limit(0)).collect()} == {0}
 
 
+def test_passages_with_a_replaced_word_are_near_in_any_partitioning(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    texts = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(10)] + ["one two far", "ten " * 5, None]
+    items = spark.createDataFrame([("1", " ".join(words))], "item_id string, text string")
+    for docs in (documents(spark, texts[:1]), documents(spark, texts).repartition(1), documents(spark, texts).repartition(9)):
+        rows = decontamination.benchmark_matches(docs, items).orderBy("doc_id").collect()
+        assert [(r.n_hit, r.near_items) for r in rows] == [(0, ["1"] if i < 10 else []) for i in range(len(rows))]
+
+
 def test_phrases_come_in_blocks(spark):
     items = spark.createDataFrame([(str(i), prose(i, 30)) for i in range(5)], "item_id string, text string")
     whole, parts = (list(decontamination.phrase_blocks(items, 10, size)) for size in (1000, 30))
