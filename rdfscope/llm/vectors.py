@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 1 << 16, 1 << 13
+LEAST_ROWS = 1 << 10  # in a block that is only made to keep all tasks busy
 BLOCK = ["cell", "row_block", "query_block"]
 
 
@@ -48,14 +49,14 @@ def compare_in_blocks(rows: DataFrame, queries: DataFrame, compare: Callable[[pa
 
     Every query of a cell meets every row of that cell once. ``rows`` and
     ``queries`` have the columns ``cell`` and ``id``. A block has about
-    65,536 rows and 8,192 queries at most, however large its cell is; a
-    small table is spread over all tasks.
+    65,536 rows and 8,192 queries at most, however large its cell is. Where
+    that leaves tasks idle, blocks are smaller, down to 1,024 rows.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("n_rows"))
     sizes = sizes.join(queries.groupBy("cell").agg(F.count(F.lit(1)).alias("n_queries")), "cell").collect()  # one row for each cell
     even = -(-tasks // max(1, len(sizes)))
-    grid = [(s.cell, max(even, -(-s.n_rows // ROWS_PER_BLOCK)), -(-s.n_queries // QUERIES_PER_BLOCK)) for s in sizes]
+    grid = [(s.cell, max(min(even, -(-s.n_rows // LEAST_ROWS)), -(-s.n_rows // ROWS_PER_BLOCK)), -(-s.n_queries // QUERIES_PER_BLOCK)) for s in sizes]
     grid = F.broadcast(rows.sparkSession.createDataFrame(grid, "cell int, row_blocks long, query_blocks long"))
 
     def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
