@@ -10,6 +10,7 @@ rows are all compared with the query.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -44,8 +45,8 @@ class Router(NamedTuple):
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The numbers of the ``k`` other vectors with the largest inner product, for each vector."""
     linked = []
-    for start in range(0, len(vectors), 1024):
-        products = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        products = vectors[start : start + 256] @ vectors.T
         products[np.arange(len(products)), start + np.arange(len(products))] = -np.inf
         linked.append(np.argpartition(products, -k, axis=1)[:, -k:])
     return np.concatenate(linked)
@@ -121,6 +122,17 @@ def trained_router(vectors: np.ndarray, levels: int, k: int, recall: float, unit
     return router._replace(visits=int(np.searchsorted(np.cumsum(needed), recall * needed.sum()) + 1))
 
 
+def learn(levels: int, k: int, recall: float):
+    """Task function: the vectors of a sample to one row with the router learned from them."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := [batch for batch in batches if len(batch)]:
+            router = trained_router(matrices(pa.Table.from_batches(sample)["vector"])[0], levels, k, recall)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(router))])], names=["router"])
+
+    return fit
+
+
 def place_rows(router: Router, visits: int):
     """Task function: ``id, vector`` with the ``visits`` most probable partitions as ``cell``, one row for each."""
 
@@ -183,8 +195,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, sample:
     work = Workspace(rows.sparkSession, "nearest-neighbours")
     rows = work.store(rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy"))
 
-    learned = rows.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
-    router = trained_router(matrices(learned["vector"])[0], levels, k, recall)
+    sampled = rows.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector")
+    learned = sampled.coalesce(1).mapInArrow(learn(levels, k, recall), "router binary").first()
+    router = Router(*pickle.loads(learned.router)) if learned else Router(np.zeros((1, 1)), np.zeros((1, 1)), 1)
     schema = "cell int, id long, vector array<double>"
     placed = work.store(rows.mapInArrow(place_rows(router, 1), schema))
     asked = work.store(queries.mapInArrow(place_rows(router, router.visits), schema))

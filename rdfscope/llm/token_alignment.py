@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 from rdfscope.session import Workspace
 
 STEPS = 64
-BYTES_AT_ONCE = 16 << 20
+BYTES_AT_ONCE = 8 << 20
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 # From one space that follows other characters to the next: neither vocabulary has tokens across such a border.
@@ -57,19 +58,18 @@ def merged_ends(a_ends: np.ndarray, b_ends: np.ndarray, steps: int = STEPS) -> t
         low, high = np.where(open_ & a_first, middle + 1, low), np.where(open_ & ~a_first, middle, high)
 
     i, j = low, diagonals - low
-    seen = np.zeros((4, len(diagonals), steps), np.int64)
+    places, ends = np.zeros((2, len(diagonals), steps), np.int32), np.zeros((2, len(diagonals), steps), bool)
     for step in range(steps):
         a_end, b_end = a_ends[i], b_ends[j]
         overlap = (i < n_a) & (j < n_b) & (a_starts[i] < b_end) & (b_starts[j] < a_end)
-        seen[:, :, step] = i, j, overlap, overlap & (a_end == b_end)
+        places[:, :, step], ends[:, :, step] = (i, j), (overlap, overlap & (a_end == b_end))
         a_first = a_end <= b_end
         i, j = np.minimum(i + a_first, n_a), j + ~a_first
 
-    i, j, overlap, closed = seen
+    (i, j), (found, closed) = places, ends
     own = np.cumsum(closed, axis=1) - closed  # groups that a piece has closed so far
     earlier = np.cumsum(closed.sum(axis=1)) - closed.sum(axis=1)
     group = own + earlier[:, None]
-    found = overlap.astype(bool)
     return i[found], j[found], group[found]
 
 
@@ -129,36 +129,62 @@ def flat_ids(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(encoded), np.int64, counts.sum()), counts
 
 
+def is_plain(part: str) -> bool:
+    """Whether a part has Latin letters only and ends in none of the white space that the next part could add to."""
+    return not part[-1].isspace() and (part.isascii() or max(part) < "\u0250")
+
+
 def aligner(tokenizer: Tokenizer, pieces: SentencePieceProcessor):
     """A function from texts to their alignment; each distinct part of the texts is encoded and merged once."""
     a_bytes, b_bytes = byte_level_tokens(tokenizer), piece_tokens(pieces)
     a_sizes, b_sizes = (np.fromiter(map(len, tokens), np.int64, len(tokens)) for tokens in (a_bytes, b_bytes))
     apart = not any(re.search(r"\S\x20", token.decode(errors="replace")) for token in (*a_bytes, *b_bytes))
-    special = {i for i, token in tokenizer.get_added_tokens_decoder().items()}
+    special = tokenizer.get_added_tokens_decoder()
     ranks = {token: i for i, token in enumerate(a_bytes) if i not in special}
     plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode_a(part: str) -> list[int]:
-        """Plain ASCII takes a faster way with the same result."""
-        return plain.encode_ordinary(part) if part.isascii() else tokenizer.encode(part, add_special_tokens=False).ids
+    def encoded_a(parts: list[str], n_plain: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first ``n_plain`` parts are encoded as one text, which gives the same ids in less time."""
+        ids = np.array(plain.encode_ordinary("".join(parts[:n_plain])), np.int64)
+        until = np.cumsum(np.fromiter((len(part.encode()) for part in parts[:n_plain]), np.int64, n_plain))
+        counts = np.diff(np.searchsorted(np.cumsum(a_sizes[ids]), until, "right"), prepend=0)
+        others, their_counts = flat_ids([tokenizer.encode(part, add_special_tokens=False).ids for part in parts[n_plain:]])
+        return np.concatenate([ids, others]), np.concatenate([counts, their_counts])
+
+    def encoded_b(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        some = [flat_ids(pieces.encode([part[1:] for part in parts[i : i + 8192]], num_threads=1)) for i in range(0, len(parts), 8192)]
+        return tuple(np.concatenate([np.zeros(0, np.int64), *each]) for each in zip(*some, strict=True)) if some else flat_ids([])
+
+    def spelled(parts: list[str], tokens: list[bytes], ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each part have exactly its bytes."""
+        if b"".join(map(tokens.__getitem__, ids.tolist())) == "".join(parts).encode():
+            return np.ones(len(parts), bool)
+        edges = np.concatenate([[0], np.cumsum(counts)])
+        return np.array([b"".join(tokens[i] for i in ids[x:y]) == part.encode() for part, x, y in zip(parts, edges, edges[1:], strict=False)], bool)
 
     def align(texts: list[str | None]) -> Aligned:
         tokenizer.encode_special_tokens = True
-        split = [(PARTS.findall(f" {text}") if apart else [f" {text}"]) if text else [] for text in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        coded = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        codes, parts = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
-
-        in_a, in_b = list(map(encode_a, parts)), pieces.encode([part[1:] for part in parts], num_threads=1)
-        whole = np.ones(len(texts), bool)
-        if len(parts) and not "".join(parts).encode() == b"".join(a_bytes[i] for a in in_a for i in a) == b"".join(b_bytes[i] for b in in_b for i in b):
-            same = [part.encode() == b"".join(a_bytes[i] for i in a) == b"".join(b_bytes[i] for i in b) for part, a, b in zip(parts, in_a, in_b, strict=True)]
-            in_a, in_b = ([ids if ok else [] for ids, ok in zip(each, same, strict=True)] for each in (in_a, in_b))
-            owners = np.repeat(np.arange(len(texts)), counts)
-            whole[owners[~np.array(same)[codes]]] = False
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        split = ((PARTS.findall(f" {text}") if apart else [f" {text}"]) if text else [] for text in texts)
+        coded = [np.fromiter(map(numbers.__getitem__, own), np.int32, len(own)) for own in split]
+        counts = np.fromiter(map(len, coded), np.int64, len(coded))
+        parts = list(numbers)
+        harder = ~np.fromiter(map(is_plain, parts), bool, len(parts))
+        order = np.argsort(harder, kind="stable")
+        parts = [parts[i] for i in order]
+        codes = np.argsort(order)[np.concatenate([np.zeros(0, np.int32), *coded])]
+
+        a_ids, n_a = encoded_a(parts, len(parts) - harder.sum())
+        b_ids, n_b = encoded_b(parts)
+        same = spelled(parts, a_bytes, a_ids, n_a) & spelled(parts, b_bytes, b_ids, n_b)
+        if not same.all():
+            owners, whole = np.repeat(np.arange(len(texts)), counts), np.ones(len(texts), bool)
+            whole[owners[~same[codes]]] = False
             codes, counts = codes[whole[owners]], np.where(whole, counts, 0)
+            a_ids, b_ids = a_ids[np.repeat(same, n_a)], b_ids[np.repeat(same, n_b)]
+            n_a, n_b = n_a * same, n_b * same
 
-        (a_ids, n_a), (b_ids, n_b) = flat_ids(in_a), flat_ids(in_b)
         a, b, group = merged_ends(np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids]))
         part = np.repeat(np.arange(len(parts)), n_a)[a]
         last = np.flatnonzero(np.diff(group, append=-1))
