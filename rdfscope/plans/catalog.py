@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfscope.functions.terms import COMPAT, STANDARD
-from rdfscope.operators import filters, graph, profile, ranking, sorting, structure
+from rdfscope.operators import density, filters, graph, patterns, profile, ranking, sorting, structure
 from rdfscope.plans import jobs
 from rdfscope.session import new_output_dir
 from rdfscope.sources import lines as line_sources
@@ -371,6 +371,18 @@ def resource_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.pagerank(triples_table(spark, folder))
 
 
+def link_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    return density.link_clustering(triples_table(spark, folder))
+
+
+def link_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return density.link_core_numbers(triples_table(spark, folder))
+
+
+def link_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return density.link_reach(triples_table(spark, folder))
+
+
 def partition_dump_job(spark: SparkSession, folder: str) -> DataFrame:
     """The dump in eight parts along its link graph, each written to its own folder."""
     return jobs.partition_dump_job(table(spark, folder, "nt_lines"), new_output_dir(spark, "parts"))
@@ -404,9 +416,40 @@ def _dump_and_vocabulary(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     return table(spark, folder, "nt_lines"), table(spark, folder, "ontology_lines")
 
 
+# ---------------------------------------------------------------- structure across statements
+
+SHARED_WITH_A_FRIEND = [
+    ("?person", "<http://vocab.example.net/ont/knows>", "?friend"),
+    ("?person", "?relation", "?shared"),
+    ("?friend", "?relation", "?shared"),
+    ("?friend", "<http://vocab.example.net/ont/name>", "?name"),
+]
+
+
+def graph_pattern_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """What people have in common with those they know, whose names are given."""
+    matches = patterns.pattern_matches(triples_table(spark, folder), SHARED_WITH_A_FRIEND)
+    return matches.select("person", "friend", "relation", "shared", "name")
+
+
+def property_value_inclusions(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.value_inclusions(triples_table(spark, folder))
+
+
+def structural_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump's subjects in groups of the same structure, with the graph of the groups written beside."""
+    return jobs.structural_summary_job(triples_table(spark, folder), new_output_dir(spark, "structural-summary"))
+
+
 # ---------------------------------------------------------------- two versions of a dump
 
 
+def match_blank_nodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The later release's blank nodes with those of the first that are described alike."""
+    versions = (table(spark, folder, name) for name in ("statements", "next_statements"))
+    return jobs.match_blank_nodes_job(*versions, new_output_dir(spark, "blank-nodes"))
+
+
 def characteristic_sets(spark: SparkSession, folder: str) -> DataFrame:
     return structure.characteristic_sets(triples_table(spark, folder))
 

@@ -19,8 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfscope.functions.terms import COMPAT, RDF_TYPE, STANDARD, check_mode, is_iri, is_type_exact
-from rdfscope.operators import filters, graph, profile, sorting, structure, vocabulary
+from rdfscope.functions.terms import COMPAT, RDF_TYPE, STANDARD, check_mode, is_blank, is_iri, is_type_exact
+from rdfscope.operators import alike, filters, graph, profile, sorting, structure, vocabulary
 from rdfscope.operators.combine import one_row
 from rdfscope.operators.numbering import with_positions
 from rdfscope.session import Workspace, materialize
@@ -189,6 +189,35 @@ def dump_diff_job(older: DataFrame, newer: DataFrame, output: str) -> DataFrame:
     return changes
 
 
+def match_blank_nodes_job(older: DataFrame, newer: DataFrame, output: str) -> DataFrame:
+    """Write the newer release as N-Quads text with its blank nodes under the labels of the older one.
+
+    Blank nodes without a match get a label that the older release lacks.
+    Returns the matches, see :func:`rdfscope.operators.alike.matched_blank_nodes`.
+    """
+    matches = Workspace(newer.sparkSession, "blank-nodes").store(alike.matched_blank_nodes(older, newer))
+    # No older label begins with so many r's.
+    labels = older.select(F.explode(F.array("subject", "object")).alias("label")).filter(is_blank("label"))
+    run = labels.agg(F.max(F.length(F.regexp_extract("label", "^_:(r*)", 1)))).first()[0] or 0
+    own = F.concat(F.lit("_:" + "r" * (run + 1) + "-"), F.substr("node", F.lit(3)))
+    names = matches.select("node", F.coalesce("old_node", own).alias("name"))
+    renamed = newer.select("subject", "predicate", "object", "context")
+    for end in ("subject", "object"):
+        renamed = renamed.join(names.select(F.col("node").alias(end), "name"), end, "left").withColumn(end, F.coalesce("name", end)).drop("name")
+    write_lines(renamed.select(F.concat_ws(" ", "subject", "predicate", "object", "context", F.lit(".")).alias("text")), output)
+    return matches
+
+
+def structural_summary_job(triples: DataFrame, output: str) -> DataFrame:
+    """Write the graph of a dump's groups of alike subjects as Parquet and return the subjects with their group.
+
+    See :func:`rdfscope.operators.alike.alike_subjects`.
+    """
+    members, summary = alike.alike_subjects(triples)
+    summary.write.mode("errorifexists").parquet(output)
+    return members
+
+
 def vertex_id_dictionary_job(first: DataFrame, latest: DataFrame, output: str) -> DataFrame:
     """Number the vertices of two versions of a dump so that no id ever changes.
 
