@@ -27,12 +27,18 @@ from rdfscope.llm.words import filled
 
 TOKEN = re.compile(
     r"""<!--(?:.*?-->|.*)
+    |<svg\b(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+(?<=/)>
     |<(script|style|title|textarea|select|noscript|template|iframe|svg|object)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>
+    |<(/?)([a-z][a-z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>
     |<[!?/][^>]*>""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q s samp small source span strike strong sub sup time tt u var wbr".split())
+BLOCKS = frozenset(
+    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head "
+    "header hgroup html legend li main menu nav ol optgroup option p pre search section summary table tbody td tfoot th thead tr ul".split()
+)
+"""Elements that begin a line; any other that is not inline does so only if its names say what it holds."""
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = frozenset("li dt dd tr td th option".split())
 
@@ -115,21 +121,27 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         elif tag == "br":
             run.append(" ")
         elif token[2]:
+            if tag not in BLOCKS and all(nodes[i].tag != tag for i in path):
+                continue
             end_run()
             at = next((i for i in range(len(path) - 1, 0, -1) if nodes[path[i]].tag == tag), None)
             if at:
                 del path[at:]
             links = 0
+        elif tag in EMPTY:
+            if tag == "hr":
+                end_run()
         else:
-            end_run()
-            if tag in EMPTY:
+            within = next((nodes[i].role for i in reversed(path) if nodes[i].role in (ARTICLE, AROUND)), OTHER)
+            role = role_of(tag, token[4], within)
+            if tag not in BLOCKS and role == OTHER:
                 continue
+            end_run()
             if nodes[path[-1]].tag == "p":  # a paragraph ends where the next block begins
                 path.pop()
             if tag in CLOSES_ITSELF and nodes[path[-1]].tag == tag:
                 path.pop()
-            within = next((nodes[i].role for i in reversed(path) if nodes[i].role in (ARTICLE, AROUND)), OTHER)
-            nodes.append(Node(path[-1], tag, role_of(tag, token[4], within)))
+            nodes.append(Node(path[-1], tag, role))
             path.append(len(nodes) - 1)
             links = 0
     add(html[done:])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rdfscope.llm.words import LOWER_CASE, slices, split_words
+from rdfscope.llm.words import LOWER_CASE, filled, slices, split_words
 from rdfscope.session import Workspace
 
 DIMENSIONS, BITS = 4, 12
@@ -68,6 +68,20 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def lower_case(texts: pa.Array) -> pa.StringArray:
+    """``texts`` with A to Z in lower case, except before a combining mark, with which a capital must be composed first."""
+    texts = filled(texts)
+    _, offsets, data = texts.buffers()
+    raw = data.to_pybytes() if data else b""
+    lower = raw.translate(LOWER_CASE)
+    if b"\xcc" in raw or b"\xcd" in raw:  # first bytes of U+0300 to U+037F
+        before, after = np.frombuffer(raw, np.uint8), np.frombuffer(lower, np.uint8).copy()
+        marked = np.flatnonzero((before[1:] == 0xCC) | (before[1:] == 0xCD))
+        after[marked] = before[marked]
+        lower = after.tobytes()
+    return pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(lower), None, 0, texts.offset)
+
+
 def word_encoder(tokenizer_json: str):
     """A function from lower-case words to all their token ids and to how many each has.
 
@@ -121,7 +135,7 @@ def encoder(tokenizer_json: str, end_id: int, stored: str):
         words_to_ids = word_encoder(tokenizer_json)
         signs = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (DIMENSIONS, 1 << 16))
         for batch in slices(batches, "text"):
-            words = split_words(batch["text"], LOWER_CASE)
+            words = split_words(lower_case(batch["text"]))
             flat, lengths = words_to_ids(words.vocabulary.to_pylist())
             flat, lengths = np.append(flat, np.uint32(end_id)), np.append(lengths, 1)
             codes = np.insert(words.codes, words.starts[1:], len(lengths) - 1)  # an end after each text

@@ -1,7 +1,7 @@
 """Find personal data by its anchors.
 
 An Aho-Corasick automaton runs over each text once and reports anchors: at
-signs, URL schemes and digits. From an anchor a parser of its own expands to
+signs, URL schemes, digits, and words that announce an identifier. From an anchor a parser of its own expands to
 both sides as far as the characters allow and validates what it finds: the
 parts of an address, the check digits of a card or account number, the length
 of a phone number. Text without anchors costs one pass and nothing else.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rdfscope.llm.secrets import count_of, span_list
 from rdfscope.llm.words import filled
 
-KINDS = ["email", "ip", "card", "phone", "iban", "login"]
+KINDS = ["email", "ip", "card", "phone", "iban", "login", "ssn", "passport", "account"]
 BASE_KINDS = KINDS[:4]
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -34,6 +34,20 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
 LOGIN = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 
+# Words that announce an identifier in English, German, Spanish and French, by what they announce.
+CUES = {
+    "ssn": ["ssn", "social security", "sozialversicherungsnummer", "seguridad social", "sécurité sociale"],
+    "passport": ["passport", "reisepass", "passnummer", "pasaporte", "passeport"],
+    "account": ["account", "acct", "konto", "kontonummer", "cuenta", "compte"],
+}
+# What may stand between such a word and the identifier.
+LINK = r"(?:[\x20-]?(?:number|num|no|nummer|nr|número|numéro|núm|n°|nº)\b)?[.:#]{0,2}\x20?(?:(?:is|ist|lautet|es|est)\x20)?#?"
+IDENTIFIERS = {
+    "ssn": re.compile(LINK + r"((?!000|666|9)[0-9]{3}([\x20-]?)(?!00)[0-9]{2}\2(?!0000)[0-9]{4})(?![0-9])", re.IGNORECASE),
+    "passport": re.compile(LINK + r"((?=[A-Z0-9]*[0-9]{5})[A-Z0-9]{7,9})(?![A-Za-z0-9])"),
+    "account": re.compile(LINK + r"([0-9](?:[\x20-]?[0-9]){5,16})(?![0-9])", re.IGNORECASE),
+}
+
 Span = tuple[str, int, int]
 
 
@@ -90,6 +104,10 @@ def anchors() -> ahocorasick.Automaton:
         automaton.add_word(digit, "number")
     automaton.add_word("@", "email")
     automaton.add_word("://", "login")
+    for kind, cues in CUES.items():
+        for cue in cues:
+            for spelling in {cue, cue.capitalize(), cue.title(), cue.upper()}:
+                automaton.add_word(spelling, kind)
     automaton.make_automaton()
     return automaton
 
@@ -109,6 +127,9 @@ def find_in_text(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
                 start -= 1
             if login := LOGIN.match(text, start):
                 found.append(("login", *login.span()))
+        elif parser in IDENTIFIERS:
+            if identifier := IDENTIFIERS[parser].match(text, at + 1):
+                found.append((parser, *identifier.span(1)))
         else:
             if at >= number_end:
                 number_end, numbers = numbers_around(text, at, number_end)
@@ -131,8 +152,9 @@ def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, spans`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    Kinds are email, ip, card and phone, bank accounts (iban) and URLs with a
-    user's password (login). Spans count code points, the end exclusive, and
+    Kinds are email, ip, card and phone, bank accounts (iban), URLs with a
+    user's password (login), and what a word before it announces: social
+    security, passport and account numbers (ssn, passport, account). Spans count code points, the end exclusive, and
     come by kind and then start; spans of different kinds may overlap. Null
     and empty texts have none. Repeated rows give repeated results, and an
     empty table an empty one.

@@ -40,6 +40,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ESCAPED = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 CODE_UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+JOINT = re.compile(r"[/_-](?=[A-Za-z0-9+/_-]{16})")
+"""Signs of base64 that may as well stand between a name or path and the data after it."""
+HEADERS = (b"\x28\xb5\x2f\xfd", b"\x1f\x8b", b"\x78", b"BZh")
+UNPRINTABLE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\ufffd]")
 
 NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 WITHIN_CHARACTER = bytes(range(0x80, 0xC0))
@@ -86,6 +90,11 @@ def expanded(data: bytes) -> Iterator[bytes]:
     yield chunk
 
 
+def is_text(text: str) -> bool:
+    """Whether at most a tenth of ``text`` is control characters, as in coloured terminal output."""
+    return text.isprintable() or 10 * len(UNPRINTABLE.findall(text)) <= len(text)
+
+
 def readable(chunks: Iterator[bytes]) -> Iterator[str]:
     """Those of ``chunks`` that are text, each after the end of the one before."""
     decoder, end = getincrementaldecoder("utf-8")(), ""
@@ -96,9 +105,9 @@ def readable(chunks: Iterator[bytes]) -> Iterator[str]:
             decoder.reset()
             end = ""
             continue
-        is_text = text.replace("\t", "").replace("\n", "").replace("\r", "").isprintable()
-        end = text[-OVERLAP:] if is_text else ""
-        if text and is_text:
+        known = is_text(text)
+        end = text[-OVERLAP:] if known else ""
+        if text and known:
             yield text
 
 
@@ -174,6 +183,14 @@ def unescape(layer: Layer) -> Layer | None:
     return Layer("".join(texts), parts, layer, layer.depth + 1)
 
 
+def after_joints(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Later beginnings of a base64 stretch, each after a sign that can end a name, whose first bytes are text or compressed."""
+    for joint in JOINT.finditer(text, start, end):
+        head = b64decode(text[joint.end() : joint.end() + 16].replace("-", "+").replace("_", "/"))
+        if head.startswith(HEADERS) or len(head.decode("utf-8", "ignore").encode()) > 9:  # the last character may be cut
+            yield joint.end(), end
+
+
 def base64_lines(text: str) -> Iterator[list[list[tuple[int, int]]]]:
     """Stretches of base64 as the spans of their lines, in lists of which the first that has a content counts.
 
@@ -181,7 +198,7 @@ def base64_lines(text: str) -> Iterator[list[list[tuple[int, int]]]]:
     too, with the shorter line after them or, if that is no part of it, without.
     """
     lines = [found.span() for found in BASE64.finditer(text)]
-    yield from ([[line]] for line in lines)
+    yield from ([[line], *([later] for later in after_joints(text, *line))] for line in lines)
     at = 0
     while at < len(lines):
         block, width = [lines[at]], lines[at][1] - lines[at][0]
