@@ -26,6 +26,7 @@ MODES = (COMPAT, STANDARD)
 # they appear in N-Triples.
 RDF_TYPE = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
 OWL_CLASS = "<http://www.w3.org/2002/07/owl#Class>"
+OWL_SAME_AS = "<http://www.w3.org/2002/07/owl#sameAs>"
 
 # The classic type test is this regular expression, unanchored and
 # case-sensitive, with its dots left unescaped so that each '.' matches any

@@ -444,6 +444,11 @@ def structural_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- two versions of a dump
 
 
+def merge_same_resources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The later release with each resource under one name."""
+    return jobs.merge_same_resources_job(table(spark, folder, "next_statements"), new_output_dir(spark, "same-resources"))
+
+
 def match_blank_nodes_job(spark: SparkSession, folder: str) -> DataFrame:
     """The later release's blank nodes with those of the first that are described alike."""
     versions = (table(spark, folder, name) for name in ("statements", "next_statements"))

@@ -19,9 +19,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfscope.functions.terms import COMPAT, RDF_TYPE, STANDARD, check_mode, is_blank, is_iri, is_type_exact
+from rdfscope.functions.terms import COMPAT, OWL_SAME_AS, RDF_TYPE, STANDARD, check_mode, is_blank, is_iri, is_literal, is_type_exact
 from rdfscope.operators import alike, filters, graph, profile, sorting, structure, vocabulary
 from rdfscope.operators.combine import one_row
+from rdfscope.operators.components import component_labels
 from rdfscope.operators.numbering import with_positions
 from rdfscope.session import Workspace, materialize
 from rdfscope.sources import lines as line_sources
@@ -189,6 +190,28 @@ def dump_diff_job(older: DataFrame, newer: DataFrame, output: str) -> DataFrame:
     return changes
 
 
+def _renamed(quads: DataFrame, names: DataFrame) -> DataFrame:
+    """``quads`` with every subject and object that is a ``node`` of ``names`` under its ``name``."""
+    for end in ("subject", "object"):
+        quads = quads.join(names.select(F.col("node").alias(end), "name"), end, "left").withColumn(end, F.coalesce("name", end)).drop("name")
+    return quads.select("subject", "predicate", "object", "context")
+
+
+def merge_same_resources_job(quads: DataFrame, output: str) -> DataFrame:
+    """Give every resource that a dump declares to be the same as others the smallest of their names.
+
+    ``owl:sameAs`` holds in both directions, over any number of steps and
+    across contexts; with a literal object it is a statement like any other.
+    Writes ``node`` and ``name``, each replaced name and what replaces it, as
+    Parquet. Returns the other statements under the new names, each once.
+    """
+    declares = (F.col("predicate") == OWL_SAME_AS) & ~is_literal("object")
+    found = component_labels(quads.filter(declares).select("subject", "object"))
+    found.filter("node <> component").withColumnRenamed("component", "name").write.mode("errorifexists").parquet(output)
+    names = quads.sparkSession.read.parquet(output)
+    return _renamed(quads.filter(~declares), names).distinct()
+
+
 def match_blank_nodes_job(older: DataFrame, newer: DataFrame, output: str) -> DataFrame:
     """Write the newer release as N-Quads text with its blank nodes under the labels of the older one.
 
@@ -200,10 +223,7 @@ def match_blank_nodes_job(older: DataFrame, newer: DataFrame, output: str) -> Da
     labels = older.select(F.explode(F.array("subject", "object")).alias("label")).filter(is_blank("label"))
     run = labels.agg(F.max(F.length(F.regexp_extract("label", "^_:(r*)", 1)))).first()[0] or 0
     own = F.concat(F.lit("_:" + "r" * (run + 1) + "-"), F.substr("node", F.lit(3)))
-    names = matches.select("node", F.coalesce("old_node", own).alias("name"))
-    renamed = newer.select("subject", "predicate", "object", "context")
-    for end in ("subject", "object"):
-        renamed = renamed.join(names.select(F.col("node").alias(end), "name"), end, "left").withColumn(end, F.coalesce("name", end)).drop("name")
+    renamed = _renamed(newer, matches.select("node", F.coalesce("old_node", own).alias("name")))
     write_lines(renamed.select(F.concat_ws(" ", "subject", "predicate", "object", "context", F.lit(".")).alias("text")), output)
     return matches
 

@@ -2,8 +2,8 @@
 
 Intermediate tables and job outputs live under the folder that the session
 names in ``spark.checkpoint.dir``, which must be storage that every executor
-can reach. Where it is unset they go below the session's warehouse folder,
-which is shared as well.
+can reach. Only a session on one machine may leave it unset; they then go
+below its warehouse folder.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's folder for reliable checkpoints, on shared storage."""
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", f"{warehouse}/_checkpoints"))
+        folder = sc.getConf().get("spark.checkpoint.dir")
+        if not folder and not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors can reach")
+        sc.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 

@@ -75,6 +75,20 @@ def test_renamed_release_keeps_contexts_and_takes_older_labels(spark, scratch):
     assert [r.value for r in spark.read.text(f"{scratch}/matched").collect()] == ['_:rr1 <p> "a" <g> .']
 
 
+def test_same_resources_get_their_smallest_name(spark, scratch):
+    same = "<http://www.w3.org/2002/07/owl#sameAs>"
+    rows = [
+        ("<b>", same, "<c>", "<g>"), ("<d>", same, "<c>", None), ("_:a", same, "<d>", None), ("<x>", same, "<x>", None), ("<x>", same, '"text"', None),
+        ("<c>", "<p>", "<d>", None), ("<b>", "<p>", "_:a", None), ("<b>", "<p>", "<d>", "<g>"), ("<e>", "<b>", '"<b>"', "<b>"),
+    ]
+    schema = "subject string, predicate string, object string, context string"
+    merged = jobs.merge_same_resources_job(spark.createDataFrame(rows, schema), f"{scratch}/names")
+    want = [("<b>", "<p>", "<b>", None), ("<b>", "<p>", "<b>", "<g>"), ("<e>", "<b>", '"<b>"', "<b>"), ("<x>", same, '"text"', None)]
+    assert rows_of(merged) == sorted(want, key=repr)
+    assert rows_of(spark.read.parquet(f"{scratch}/names").select("node", "name")) == [("<c>", "<b>"), ("<d>", "<b>"), ("_:a", "<b>")]
+    assert rows_of(jobs.merge_same_resources_job(merged, f"{scratch}/again")) == rows_of(merged)
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_subjects_are_grouped_by_structure(spark, seed):
     rng = random.Random(seed)
