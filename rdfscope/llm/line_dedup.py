@@ -53,21 +53,23 @@ def drop_boilerplate(
     host's distinct pages, and at least ``min_pages``, carry it. Lines are
     compared without the spaces around them; blank lines stay. Rows with a
     null host form one site. A null text stays null and an empty one empty,
-    with no dropped lines. A page whose every line is boilerplate is a copy
-    of other pages rather than furniture, and stays whole. No row is dropped.
+    with no dropped lines. A page of nothing but boilerplate loses all of its
+    lines, unless the host has the very same text more than once: that is a
+    copied page rather than furniture, and stays whole. No row is dropped.
     """
     found = boilerplate_lines(docs, host, text, max_ratio, min_pages).select("host", "line_key")
     pages = docs.filter(F.col(text).isNotNull()).select(
         F.col(host).alias("_host"), F.md5(text).alias("_page"), F.explode(F.array_distinct(F.transform(_lines(F.col(text)), _key))).alias("_key")
     )
     hits = pages.join(found, F.col("_host").eqNullSafe(F.col("host")) & (F.col("_key") == F.col("line_key")))
-    cuts = hits.groupBy("_host", "_page").agg(F.collect_set("_key").alias("_cut"))
+    cuts = hits.groupBy("_host", "_page").agg(F.collect_set("_key").alias("_cut"), F.count("_key").alias("_hits"))
     rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("_host"), F.md5(text).alias("_page"))
     same_page = rows["_host"].eqNullSafe(cuts["_host"]) & (rows["_page"] == cuts["_page"])
     lines = _lines(F.col("row")[text])
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_cut", _key(line)), F.lit(False)))
-    cleaned = rows.join(cuts, same_page, "left").select("row", lines.alias("lines"), F.when(F.col("_cut").isNotNull(), kept).alias("kept"))
-    cut = F.coalesce(F.exists("kept", lambda line: F.trim(line) != ""), F.lit(False))
+    copied = F.col("_hits") > F.size("_cut")  # each copy of the page adds every key once
+    cleaned = rows.join(cuts, same_page, "left").select("row", lines.alias("lines"), F.when(F.col("_cut").isNotNull(), kept).alias("kept"), copied.alias("copied"))
+    cut = F.coalesce(~F.col("copied") | F.exists("kept", lambda line: F.trim(line) != ""), F.lit(False))
     dropped = F.when(cut, F.size("lines") - F.size("kept")).otherwise(0).cast("long")
     row = F.col("row").withField(text, F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("row")[text]))
     return cleaned.select(row.withField("n_lines_dropped", dropped).alias("row")).select("row.*")

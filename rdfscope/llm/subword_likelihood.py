@@ -35,6 +35,9 @@ WORD_START = "▁"
 FREQUENT = 2_000_000
 """Words with at least this share of all tokens, one in so many, go to every task: there can be no more of them than that."""
 
+LONG_WORD = 200
+"""Words beyond this many characters are worked out one by one, edge by edge; it changes their cost, not their probability."""
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,12 +104,70 @@ def forward(pieces: Pieces, edges: list[Edge], shape: tuple[int, int]) -> tuple[
     sums[:, 0] = 0
     weights: list[np.ndarray] = []
     for start, end, rows, numbers in edges:  # in order of their start, so what leads to it is complete
-        weight = np.where(numbers < 0, 4 * pieces.log_byte, pieces.log_p[numbers])
+        weight = edge_weights(pieces, numbers)
         sums[rows, end] = np.logaddexp(sums[rows, end], sums[rows, start] + weight)
         weights.append(weight)
     return sums, weights
 
 
+def long_lattice(pieces: Pieces, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``starts, ends, numbers`` of the pieces in one word, ordered by start, as ``lattice`` has them."""
+    value = np.zeros(len(characters), np.uint64)
+    found = []
+    for length in range(1, min(max(pieces.hashes, default=1), len(characters)) + 1):
+        value = _hash_step(value[: len(characters) - length + 1], characters[length - 1 :])
+        known = pieces.hashes.get(length, np.zeros(0, np.uint64))
+        at = np.searchsorted(known, value)
+        hit = at < len(known)
+        hit[hit] = known[at[hit]] == value[hit]
+        starts = np.flatnonzero(hit)
+        found.append((starts, starts + length, pieces.numbers[length][at[starts]] if len(starts) else starts))
+        if length == 1:
+            rest = np.flatnonzero(~hit)
+            found.append((rest, rest + 1, np.full(len(rest), -1)))
+    starts, ends, numbers = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order], numbers[order]
+
+
+def long_forward(size: int, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log probability of every beginning of one word of ``size`` characters; edges come in order of their start."""
+    sums = [-math.inf] * (size + 1)
+    sums[0] = 0.0
+    for at in range(0, len(starts), 100_000):  # so many edges are Python numbers at a time
+        part = slice(at, at + 100_000)
+        for start, end, weight in zip(starts[part].tolist(), ends[part].tolist(), weights[part].tolist(), strict=True):
+            new, old = sums[start] + weight, sums[end]
+            high, low = (new, old) if new > old else (old, new)
+            sums[end] = high + math.log1p(math.exp(low - high))
+    return np.array(sums)
+
+
+def edge_weights(pieces: Pieces, numbers: np.ndarray) -> np.ndarray:
+    return np.where(numbers < 0, 4 * pieces.log_byte, pieces.log_p[numbers])
+
+
+def long_word_uses(pieces: Pieces, characters: np.ndarray) -> np.ndarray:
+    """How often each piece is used in one long word, all segmentations weighted by probability."""
+    size = len(characters)
+    starts, ends, numbers = long_lattice(pieces, characters)
+    weights = edge_weights(pieces, numbers)
+    before = long_forward(size, starts, ends, weights)
+    back = np.argsort(-ends, kind="stable")
+    after = long_forward(size, size - ends[back], size - starts[back], weights[back])[::-1]
+    share = np.exp(before[starts] + weights + after[ends] - before[-1])
+    return np.bincount(numbers[numbers >= 0], share[numbers >= 0], len(pieces.log_p))
+
+
+def log_probabilities(pieces: Pieces, characters: np.ndarray) -> np.ndarray:
+    """Log probability of each word of one length, a row of ``characters`` each, over all its segmentations."""
+    size = characters.shape[1]
+    if size <= LONG_WORD:
+        return forward(pieces, lattice(pieces, characters), characters.shape)[0][:, -1]
+    edges = (long_lattice(pieces, word) for word in characters)
+    return np.array([long_forward(size, starts, ends, edge_weights(pieces, numbers))[-1] for starts, ends, numbers in edges])
+
+
 def by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of equal length together: their positions in ``words`` and their characters after a word start."""
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
@@ -130,6 +191,10 @@ def expected_uses(pieces: Pieces):
         uses = np.zeros(len(pieces.log_p))
         for batch in batches:
             for _, characters in by_length(batch["word"]):
+                if characters.shape[1] > LONG_WORD:
+                    for word in characters:
+                        uses += long_word_uses(pieces, word)
+                    continue
                 edges = lattice(pieces, characters)
                 sums, weights = forward(pieces, edges, characters.shape)
                 after = np.full(sums.shape, -np.inf)
@@ -156,7 +221,7 @@ def word_scorer(pieces: Pieces, total: int, new: int):
         for batch in batches:
             log_p = np.zeros(len(batch))
             for rows, characters in by_length(batch["word"]):
-                log_p[rows] = forward(pieces, lattice(pieces, characters), characters.shape)[0][:, -1]
+                log_p[rows] = log_probabilities(pieces, characters)
             n = batch["n"].to_numpy(zero_copy_only=False)
             counted = np.where(n > 0, np.log(np.maximum(n, 1)), -np.inf)
             log_p = np.logaddexp(counted, math.log(new) + log_p) - math.log(total + new)

@@ -16,12 +16,13 @@ from rdfscope.llm import decontamination, line_dedup, near_duplicates, packing,
 
 def test_boilerplate_goes_only_where_it_repeats(spark, odd_docs, no_docs):
     menu = "Home | About"
-    texts = [f"{menu}\n{prose(i, 9)}\n\nend {i}" for i in range(8)] + [f"{menu}\nother site"] + ["copied page\nline two"] * 9 + [menu]
-    hosts = ["a"] * 8 + ["b"] + ["a"] * 10
+    texts = [f"{menu}\n{prose(i, 9)}\n\nend {i}" for i in range(8)] + [f"{menu}\nother site"] + ["copied page\nline two"] * 9 + [menu, f"{menu} ", f"{menu} "]
+    hosts = ["a"] * 8 + ["b"] + ["a"] * 12
     rows = line_dedup.drop_boilerplate(documents(spark, texts, source=hosts), max_ratio=0.5).orderBy("doc_id").collect()
-    assert [r.n_lines_dropped for r in rows] == [1] * 8 + [0] * 11
+    assert [r.n_lines_dropped for r in rows] == [1] * 8 + [0] * 10 + [1, 0, 0]
     assert rows[0].text == texts[0].removeprefix(menu + "\n")
-    assert [r.text for r in rows[8:]] == texts[8:]  # another site, a copied page, a page of nothing but the menu
+    assert [r.text for r in rows[8:18]] == texts[8:18]  # another site, a copied page
+    assert [r.text for r in rows[18:]] == ["", *texts[19:]]  # a page of nothing but the menu goes, unless it is copied itself
     result = line_dedup.drop_boilerplate(odd_docs)
     assert result.columns == [*odd_docs.columns, "n_lines_dropped"] and result.count() == odd_docs.count()
     assert line_dedup.drop_boilerplate(no_docs).count() == 0
