@@ -122,11 +122,17 @@ def test_passages_with_a_replaced_word_are_near_in_any_partitioning(spark):
         assert [(r.n_hit, r.near_items) for r in rows] == [(0, ["1"] if i < 10 else []) for i in range(len(rows))]
 
 
-def test_phrases_come_in_blocks(spark):
-    items = spark.createDataFrame([(str(i), prose(i, 30)) for i in range(5)], "item_id string, text string")
-    whole, parts = (list(decontamination.phrase_blocks(items, 10, size)) for size in (1000, 30))
-    assert len(whole) == 1 and len(parts) == 5
-    assert sum(len(block.phrases) for block in parts) == len(whole[0].phrases) == 5 * 21
+def test_matches_do_not_depend_on_blocks(spark):
+    items = spark.createDataFrame([(str(i), prose(i % 4, 30)) for i in range(6)], "item_id string, text string")
+    texts = [f"{prose(9, i)} {prose(i, 12 + i)} {prose(i + 1, 11)}" for i in range(6)]
+    windows = {i: {tuple(w[k : k + 10]) for k in range(21)} for i in range(6) if (w := prose(i % 4, 30).split())}
+    for block_words in (1_000_000, 40):
+        rows = decontamination.benchmark_matches(documents(spark, texts), items, block_words=block_words).orderBy("doc_id").collect()
+        for row, text in zip(rows, texts, strict=True):
+            words = text.split()
+            starts = {k: {str(i) for i, own in windows.items() if tuple(words[k : k + 10]) in own} for k in range(len(words) - 9)}
+            hit = {k + j for k, found in starts.items() if found for j in range(10)}
+            assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(set().union(*starts.values())))
 
 
 def test_quality_measures_and_verdicts(spark, odd_docs, no_docs):
