@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rdfscope.functions.terms import COMPAT, STANDARD
-from rdfscope.operators import density, filters, graph, patterns, profile, ranking, sorting, structure
+from rdfscope.operators import density, filters, graph, keys, patterns, profile, ranking, sorting, structure
 from rdfscope.plans import jobs
 from rdfscope.session import new_output_dir
 from rdfscope.sources import lines as line_sources
@@ -436,6 +436,10 @@ def property_value_inclusions(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.value_inclusions(triples_table(spark, folder))
 
 
+def class_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return keys.class_keys(triples_table(spark, folder))
+
+
 def structural_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """The dump's subjects in groups of the same structure, with the graph of the groups written beside."""
     return jobs.structural_summary_job(triples_table(spark, folder), new_output_dir(spark, "structural-summary"))
