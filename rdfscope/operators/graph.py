@@ -318,10 +318,12 @@ def _swapped(links: DataFrame, parts: DataFrame, round_number: int) -> DataFrame
     wishes = votes.groupBy("id", "own").agg(best.alias("best"), here.alias("here"))
     gain = F.col("best.n") - F.col("here")
     wishes = wishes.filter((gain > 0) & _takes_turn(round_number, 2)).select("id", "own", F.col("best.label").alias("to"), gain.alias("gain"))
-    wishes = wishes.withColumn("place", F.row_number().over(Window.partitionBy("own", "to").orderBy(F.desc("gain"), "id")))
-    # One row for each pair of parts.
-    offers = wishes.groupBy(F.col("to").alias("own"), F.col("own").alias("to")).agg(F.count(F.lit(1)).alias("offers"))
-    moves = wishes.join(F.broadcast(offers), ["own", "to"]).filter(F.col("place") <= F.col("offers")).select("id", "to")
+    wishes = with_positions(wishes, ["own", "to", F.desc("gain"), "id"], "place")
+    # One row for each pair of parts: how many vertices want to move, and the place before the first of them.
+    pairs = wishes.groupBy("own", "to").agg(F.count(F.lit(1)).alias("n"), (F.min("place") - 1).alias("before"))
+    offers = pairs.select(F.col("to").alias("own"), F.col("own").alias("to"), F.col("n").alias("offers"))
+    limits = pairs.join(F.broadcast(offers), ["own", "to"]).select("own", "to", (F.col("before") + F.col("offers")).alias("last"))
+    moves = wishes.join(F.broadcast(limits), ["own", "to"]).filter(F.col("place") <= F.col("last")).select("id", "to")
     return parts.join(moves, "id", "left").select("id", F.coalesce("to", "label").alias("label"))
 
 

@@ -388,6 +388,11 @@ def partition_dump_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.partition_dump_job(table(spark, folder, "nt_lines"), new_output_dir(spark, "parts"))
 
 
+def class_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump as one table per class, with what each column holds."""
+    return jobs.class_tables_job(table(spark, folder, "nt_lines"), new_output_dir(spark, "class-tables"))
+
+
 # ---------------------------------------------------------------- several dumps, or a dump and its vocabulary
 
 

@@ -15,12 +15,14 @@ sort its lines pass through a single writer task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rdfscope.functions.terms import COMPAT, OWL_SAME_AS, RDF_TYPE, STANDARD, check_mode, is_blank, is_iri, is_literal, is_type_exact
-from rdfscope.operators import alike, filters, graph, profile, sorting, structure, vocabulary
+from rdfscope.operators import alike, filters, graph, profile, sorting, structure, tables, vocabulary
 from rdfscope.operators.combine import one_row
 from rdfscope.operators.components import component_labels
 from rdfscope.operators.numbering import with_positions
@@ -33,6 +35,11 @@ def _write_sorted(positioned: DataFrame, path: str, columns: list[str]) -> None:
     tsv_text(positioned.sortWithinPartitions("position"), columns).write.mode("errorifexists").text(path)
 
 
+def _parsed_once(statements: DataFrame) -> DataFrame:
+    """Store parsed lines before a sort, which reads its input once for the range bounds and once for the rows."""
+    return Workspace(statements.sparkSession, "parsed").store(statements)
+
+
 def sort_tab_triples_job(lines: DataFrame, output: str) -> DataFrame:
     """Split tab-separated lines, order by subject then predicate, write tab-separated text.
 
@@ -40,7 +47,7 @@ def sort_tab_triples_job(lines: DataFrame, output: str) -> DataFrame:
     anything is written. Returns ``position, subject, predicate, object`` in
     written order.
     """
-    triples = line_sources.split_tab_triples(lines)
+    triples = _parsed_once(line_sources.split_tab_triples(lines))
     ordered = sorting.sort_triples(triples)
     _write_sorted(ordered, output, ["subject", "predicate", "object"])
     return ordered
@@ -52,7 +59,7 @@ def sort_nquads_job(lines: DataFrame, output: str) -> DataFrame:
     Fails before writing on a line with fewer than three spaces. Returns
     ``position, subject, predicate, object, context`` in written order.
     """
-    quads = line_sources.split_nquads(lines)
+    quads = _parsed_once(line_sources.split_nquads(lines))
     ordered = sorting.sort_quads(quads)
     _write_sorted(ordered, output, ["subject", "predicate", "object", "context"])
     return ordered
@@ -63,7 +70,7 @@ def sort_nquads_standard_job(lines: DataFrame, output: str) -> DataFrame:
 
     Rejected lines are left out; a null context is written as an empty field.
     """
-    quads = line_sources.load_nquads(lines)
+    quads = _parsed_once(line_sources.load_nquads(lines))
     ordered = sorting.sort_quads(quads)
     _write_sorted(ordered, output, ["subject", "predicate", "object", "context"])
     return ordered
@@ -341,6 +348,39 @@ def partition_dump_job(lines: DataFrame, output: str, k: int = 8) -> DataFrame:
     return placed
 
 
+def class_tables_job(lines: DataFrame, output: str) -> DataFrame:
+    """Write a dump as one Parquet table per class, with a row per subject and a typed column per predicate.
+
+    ``tables/<name>`` holds a class, and ``columns`` says which class and
+    predicate each table and column stand for. Returns ``class, predicate,
+    filled, repeated, value_type``, one row per column. The number of classes
+    and predicates is that of the dump's vocabulary; several tables are
+    written at a time.
+    """
+    spark = lines.sparkSession
+    work = Workspace(spark, "class-tables")
+    rows = tables.class_rows(work.store(line_sources.load_ntriples(lines)))
+    # In order of class, a table's scan skips the files and row groups of all others.
+    rows = work.store(rows.repartitionByRange("class", "subject").sortWithinPartitions("class", "subject"))
+    columns = work.store(tables.class_columns(rows))
+    by_class: dict[str, list] = {}
+    for column in columns.orderBy("class", "predicate").collect():
+        by_class.setdefault(column["class"], []).extend([column] if column.predicate else [])
+    table_names = tables.short_names(by_class)
+    column_names = {c: tables.short_names([column.predicate for column in of_class], taken="subject") for c, of_class in by_class.items()}
+
+    def write(name: str) -> None:
+        table = tables.class_table(rows.filter(F.col("class") == name), by_class[name], column_names[name])
+        table.write.mode("errorifexists").parquet(f"{output}/tables/{table_names[name]}")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, by_class))
+    named = [(c, table_names[c], predicate, column) for c, names in column_names.items() for predicate, column in names.items()]
+    schema = "class string, table string, predicate string, column string"
+    spark.createDataFrame(named, schema).coalesce(1).write.mode("errorifexists").parquet(f"{output}/columns")
+    return columns.filter("predicate IS NOT NULL")
+
+
 def tsv_export_roundtrip(triples: DataFrame, output: str) -> DataFrame:
     """Write triples as tab-separated text into a new folder and read the folder back."""
     write_tsv(triples, output, ["subject", "predicate", "object"])
