@@ -12,7 +12,7 @@ number of hash buckets, which bounds the model whatever the corpus size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -199,3 +199,57 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of the ``documents`` table in ``folder``; a fixed quarter of it is held out of training."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return identify_languages(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+
+
+def _scores_or_none(model: LanguageScores, vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`score_words`, with a last column for none of the languages: letter sequences as likely as any other."""
+    buckets, starts = _buckets(vocabulary)
+    scripts = word_scripts(vocabulary)
+    none = -np.log(2) * BUCKET_BITS * np.diff(starts)
+    sums = np.add.reduceat(model.buckets[buckets], starts[:-1]) if len(vocabulary) else np.zeros((0, len(model.languages)))
+    sums = np.where(model.scripts[scripts], sums, -np.inf)
+    scores = np.column_stack([sums, none])
+    scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -10)
+    return np.where((scripts >= 0)[:, None], scores, 0).astype(np.float32), scripts >= 0
+
+
+def word_counter(model: LanguageScores):
+    """Task function: ``source, text`` to ``source, language, words``, summed over the texts at hand."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array([*model.languages, UNDETERMINED])
+        for batch in slices(batches, "text"):
+            words = split_words(batch["text"], LOWER_CASE)
+            scores, lettered = _scores_or_none(model, words.vocabulary)
+            labels, owners = label_words(words, scores), words.owners
+            sources = batch["source"].dictionary_encode("encode")
+            cells = sources.indices.to_numpy()[owners] * len(names) + labels
+            found, n = np.unique(cells[lettered[words.codes]], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [sources.dictionary.take(pa.array(found // len(names))), names.take(pa.array(found % len(names))), pa.array(n)],
+                names=["source", "language", "words"],
+            )
+
+    return count
+
+
+def language_mix(docs: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """``source, language, words`` for every source of ``docs`` (``source``, ``lang``, ``text``) and each of ``languages`` and ``und``.
+
+    A word is a run of characters without white space that has a letter. It
+    counts for the language of the passage around it, whatever the row's
+    ``lang``; that column only says which texts each language is learned from.
+    Passages in none of the languages are ``und``. Null is a source of its
+    own; repeated rows count each time; a null or empty text has no words.
+    """
+    model = train(docs.filter(F.col("lang").isin(*languages)))
+    rows = docs.select("source", F.regexp_replace("text", r"(?U)\s", " ").alias("text"))
+    counts = rows.mapInArrow(word_counter(model), "source string, language string, words long")
+    names = F.explode(F.array(*map(F.lit, [*languages, UNDETERMINED]))).alias("language")
+    none = docs.select("source").distinct().select("source", names, F.lit(0).cast("long").alias("words"))
+    return counts.unionByName(none).groupBy("source", "language").agg(F.sum("words").alias("words"))
+
+
+def corpus_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of German, English, Spanish and French each source of the ``documents`` table in ``folder`` holds."""
+    return language_mix(spark.read.parquet(f"{folder}/documents.parquet"), ["de", "en", "es", "fr"])
