@@ -28,12 +28,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rdfscope.llm.words import LOWER_CASE, slices, split_words
+from rdfscope.llm.words import LOWER_CASE, gathered, slices, split_words
 from rdfscope.session import Workspace
 
 WORD_START = "▁"
-FREQUENT = 2_000_000
-"""Words with at least this share of all tokens, one in so many, go to every task: there can be no more of them than that."""
+FREQUENT = 500_000
+"""So many of the most frequent words, at most, go to every task; the others are joined with the texts that have them."""
 
 LONG_WORD = 200
 """Words beyond this many characters are worked out one by one, edge by edge; it changes their cost, not their probability."""
@@ -42,7 +42,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces(NamedTuple):
-    """Pieces by length: sorted hashes and the number of each piece; and each piece's log probability."""
+    """Beginnings of pieces by length: sorted hashes, and the piece's number or -2 where only longer ones begin so; and each piece's log probability."""
 
     hashes: dict[int, np.ndarray]
     numbers: dict[int, np.ndarray]
@@ -57,17 +57,18 @@ def _hash_step(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
 
 def index_pieces(pieces: list[str]) -> Pieces:
     """An index of ``pieces`` in order of rank, with probabilities that fall as one over the rank."""
-    by_length: dict[int, list[tuple[int, int]]] = {}
+    by_length: dict[int, dict[int, int]] = {}
     for number, piece in enumerate(pieces):
         value = np.zeros(1, np.uint64)
-        for character in piece:
+        for length, character in enumerate(piece, 1):
             value = _hash_step(value, np.uint64(ord(character)))
-        by_length.setdefault(len(piece), []).append((int(value[0]), number))
+            known = by_length.setdefault(length, {})
+            known.setdefault(int(value[0]), -2)
+        known[int(value[0])] = number
     hashes, numbers = {}, {}
-    for length, entries in by_length.items():
-        entries.sort()
-        hashes[length] = np.array([h for h, _ in entries], np.uint64)
-        numbers[length] = np.array([n for _, n in entries])
+    for length, known in by_length.items():
+        hashes[length] = np.array(sorted(known), np.uint64)
+        numbers[length] = np.array([known[h] for h in sorted(known)])
     p = 1 / (10 + np.arange(len(pieces)))
     return Pieces(hashes, numbers, np.log(p / p.sum()), -math.log(256 * max(len(pieces), 1)))
 
@@ -75,26 +76,36 @@ def index_pieces(pieces: list[str]) -> Pieces:
 Edge = tuple[int, int, np.ndarray, np.ndarray]
 
 
+def find(pieces: Pieces, length: int, values: np.ndarray) -> np.ndarray:
+    """The number of each piece of ``length`` characters by hash; -2 where only longer pieces begin so, -1 where none does."""
+    known = pieces.hashes.get(length)
+    if known is None:
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[at] == values, pieces.numbers[length][at], -1)
+
+
 def lattice(pieces: Pieces, characters: np.ndarray) -> list[Edge]:
     """``start, end, rows, numbers``: where pieces lie in words of one length, a row of ``characters`` each.
 
     A character that no piece stands for has the number -1: it is spelled in bytes.
+    A word is followed from each start only as long as some piece begins like it.
     """
     edges = []
-    for start in range(characters.shape[1]):
-        value = np.zeros(len(characters), np.uint64)
-        for end in range(start + 1, min(start + max(pieces.hashes, default=1), characters.shape[1]) + 1):
-            value = _hash_step(value, characters[:, end - 1])
-            known = pieces.hashes.get(end - start, np.zeros(0, np.uint64))
-            at = np.searchsorted(known, value)
-            hit = at < len(known)
-            hit[hit] = known[at[hit]] == value[hit]
-            rows = np.flatnonzero(hit)
-            if len(rows):
-                edges.append((start, end, rows, pieces.numbers[end - start][at[rows]]))
-            if end == start + 1 and len(rows) < len(hit):
-                rest = np.flatnonzero(~hit)
-                edges.append((start, end, rest, np.full(len(rest), -1)))
+    columns = np.ascontiguousarray(characters.T)
+    for start in range(len(columns)):
+        rows, value = np.arange(len(characters)), np.zeros(len(characters), np.uint64)
+        for end in range(start + 1, len(columns) + 1):
+            value = _hash_step(value, columns[end - 1][rows])
+            numbers = find(pieces, end - start, value)
+            if end == start + 1:
+                edges.append((start, end, rows, np.where(numbers < 0, -1, numbers)))
+            elif (whole := numbers >= 0).any():
+                edges.append((start, end, rows[whole], numbers[whole]))
+            begun = numbers != -1
+            rows, value = rows[begun], value[begun]
+            if not len(rows):
+                break
     return edges
 
 
@@ -116,14 +127,11 @@ def long_lattice(pieces: Pieces, characters: np.ndarray) -> tuple[np.ndarray, np
     found = []
     for length in range(1, min(max(pieces.hashes, default=1), len(characters)) + 1):
         value = _hash_step(value[: len(characters) - length + 1], characters[length - 1 :])
-        known = pieces.hashes.get(length, np.zeros(0, np.uint64))
-        at = np.searchsorted(known, value)
-        hit = at < len(known)
-        hit[hit] = known[at[hit]] == value[hit]
-        starts = np.flatnonzero(hit)
-        found.append((starts, starts + length, pieces.numbers[length][at[starts]] if len(starts) else starts))
+        numbers = find(pieces, length, value)
+        starts = np.flatnonzero(numbers >= 0)
+        found.append((starts, starts + length, numbers[starts]))
         if length == 1:
-            rest = np.flatnonzero(~hit)
+            rest = np.flatnonzero(numbers < 0)
             found.append((rest, rest + 1, np.full(len(rest), -1)))
     starts, ends, numbers = (np.concatenate(column) for column in zip(*found, strict=True))
     order = np.argsort(starts, kind="stable")
@@ -189,7 +197,7 @@ def expected_uses(pieces: Pieces):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(pieces.log_p))
-        for batch in batches:
+        for batch in gathered(batches, "word"):
             for _, characters in by_length(batch["word"]):
                 if characters.shape[1] > LONG_WORD:
                     for word in characters:
@@ -218,7 +226,7 @@ def word_scorer(pieces: Pieces, total: int, new: int):
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, "word"):
             log_p = np.zeros(len(batch))
             for rows, characters in by_length(batch["word"]):
                 log_p[rows] = log_probabilities(pieces, characters)
@@ -253,7 +261,7 @@ def text_scorer(frequent):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequent.value
-        known_words = pa.array(table["word"], pa.string())
+        known_words = table["word"].combine_chunks()
         n, log_p = table["n"].to_numpy(), table["log_p"].to_numpy()
         for batch in slices(batches, "text"):
             words = split_words(batch["text"], LOWER_CASE)
@@ -287,6 +295,13 @@ def text_scorer(frequent):
     return score
 
 
+def least_frequent_count(words: DataFrame, most: int) -> int:
+    """The smallest count above 0 that at most ``most`` of the ``words`` reach."""
+    by_count = words.filter("n > 0").groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toPandas()
+    few = by_count["n"][by_count["words"].cumsum() <= most]
+    return int(few.min()) if len(few) else int(by_count["n"].max() + 1) if len(by_count) else 1
+
+
 def fit_pieces(words: DataFrame, vocabulary: list[str], rounds: int) -> Pieces:
     """Probabilities of the pieces after ``rounds`` of expectation maximisation over the distinct ``words``."""
     pieces = index_pieces(vocabulary)
@@ -322,8 +337,8 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: list[str], rounds
     new = max(distinct, 1)
     log_end = math.log(max(ends, 1) / (total + new))
     scored = work.store(words.mapInArrow(word_scorer(pieces, total, new), "word string, n long, log_p double"))
-    is_frequent = F.col("n") >= max(1, total / FREQUENT)
-    frequent = docs.sparkSession.sparkContext.broadcast(scored.filter(is_frequent).toPandas())
+    is_frequent = F.col("n") >= least_frequent_count(words, FREQUENT)
+    frequent = docs.sparkSession.sparkContext.broadcast(scored.filter(is_frequent).toArrow())
     parts = work.store(texts.mapInArrow(text_scorer(frequent), PARTS))
 
     rare = parts.filter("word is not null").select("doc_row", "word", "uses").join(scored.filter(~is_frequent), "word")
