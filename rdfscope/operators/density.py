@@ -50,19 +50,21 @@ def link_core_numbers(triples: DataFrame) -> DataFrame:
     for which k of its neighbours have k or more, until nothing changes.
     Neighbours are counted by value first, so a hub's list is never collected.
     Values never rise; the vertices that changed last tell who must look again.
+    Joins are merged: a table of all vertices may look small enough on disk to
+    be sent through the driver, and would be in every round.
     """
     work = Workspace(triples.sparkSession, "cores")
     vertices, links = _stored_graph(triples, work)
     cores = work.store(vertices.select("id", F.col("degree").alias("core"), F.lit(True).alias("changed")))
     downward = Window.partitionBy("id").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
     while cores.filter("changed AND core > 0").limit(1).count():
-        again = links.join(cores.filter("changed").select(F.col("id").alias("dst")), "dst", "left_semi").select(F.col("src").alias("id")).distinct()
-        peers = links.join(cores.select(F.col("id").alias("dst"), F.col("core").alias("value")), "dst").select(F.col("src").alias("id"), "value")
-        values = peers.join(again, "id", "left_semi").join(cores.select("id", "core"), "id")
+        again = links.join(cores.filter("changed").select(F.col("id").alias("dst")).hint("merge"), "dst", "left_semi").select(F.col("src").alias("id")).distinct()
+        peers = links.join(cores.select(F.col("id").alias("dst"), F.col("core").alias("value")).hint("merge"), "dst").select(F.col("src").alias("id"), "value")
+        values = peers.join(again.hint("merge"), "id", "left_semi").join(cores.select("id", "core").hint("merge"), "id")
         values = values.groupBy("id", F.least("value", "core").alias("value")).agg(F.count(F.lit(1)).alias("n"))
         reached = values.withColumn("n", F.sum("n").over(downward)).groupBy("id").agg(F.max(F.least("value", "n")).alias("now"))
         core = F.coalesce("now", "core")
-        after = work.store(cores.join(reached, "id", "left").select("id", core.alias("core"), (core < F.col("core")).alias("changed")))
+        after = work.store(cores.join(reached.hint("merge"), "id", "left").select("id", core.alias("core"), (core < F.col("core")).alias("changed")))
         work.drop(cores)
         cores = after
     return cores.select("id", "core")
