@@ -20,7 +20,7 @@ def _laid_out(links: DataFrame) -> DataFrame:
 
 def _sent(links: DataFrame, weights: DataFrame) -> DataFrame:
     """``id, weight, arrived``: what each link passes on of the weight that arrived at its source."""
-    sent = links.join(weights.filter("arrived > 0").select(F.col("id").alias("src"), "arrived"), "src")
+    sent = links.join(weights.filter("arrived > 0").select(F.col("id").alias("src"), "arrived").hint("merge"), "src")
     return sent.select(F.col("dst").alias("id"), F.lit(0.0).alias("weight"), (F.col("arrived") * F.col("share")).alias("arrived"))
 
 
@@ -33,7 +33,8 @@ def pagerank(triples: DataFrame, damping: float = 0.85, tolerance: float = 1e-5)
     before, and the sums are scaled at the end. Vertices that nothing reached
     take no part in a round. Rounds end when no vertex still gains more than
     ``tolerance`` of its weight. The links are laid out by source once, so a
-    round shuffles only weights and what they pass on.
+    round shuffles only weights and what they pass on. Joins are merged, so that
+    no round sends the weights through the driver.
     """
     work = Workspace(triples.sparkSession, "pagerank")
     ids = node_ids(triples)
@@ -52,4 +53,4 @@ def pagerank(triples: DataFrame, damping: float = 0.85, tolerance: float = 1e-5)
         weights = after
         gain, total = weights.agg(F.coalesce(F.max(F.col("arrived") / F.col("weight")), F.lit(0.0)), F.sum("weight")).first()
     links.unpersist()
-    return weights.join(ids, "id").select("node", (F.col("weight") / F.lit(total)).alias("score"))
+    return weights.join(ids.hint("merge"), "id").select("node", (F.col("weight") / F.lit(total)).alias("score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rdfscope.operators import density
+from rdfscope.operators import density, ranking
 from rdfscope.session import Workspace
 
 
@@ -26,7 +26,7 @@ def _links(spark):
     return spark.createDataFrame([(f"<http://x/{a}>", "<http://x/p>", f"<http://x/{b}>") for a, b in pairs], "subject string, predicate string, object string")
 
 
-@pytest.mark.parametrize("operator", [density.link_core_numbers])
+@pytest.mark.parametrize("operator", [density.link_core_numbers, ranking.pagerank])
 def test_rounds_merge_their_joins(spark, stored_plans, operator):
     assert operator(_links(spark)).count() == 8
     rounds = stored_plans[3:]
