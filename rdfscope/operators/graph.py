@@ -286,7 +286,7 @@ def connected_components(triples: DataFrame, ids: DataFrame | None = None) -> Da
 
 def _votes(links: DataFrame, labels: DataFrame) -> DataFrame:
     """``id, label, n``: how many neighbours of each vertex carry each label."""
-    near = links.join(labels.select(F.col("id").alias("dst"), "label"), "dst")
+    near = links.join(labels.select(F.col("id").alias("dst"), "label").hint("merge"), "dst")
     return near.groupBy(F.col("src").alias("id"), "label").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -303,7 +303,7 @@ def _adopted(links: DataFrame, labels: DataFrame, round_number: int) -> DataFram
     order = F.struct("n", F.xxhash64("label", F.lit(round_number)).alias("order"), "label")
     leading = _votes(links, labels).groupBy("id").agg(F.max(order).alias("best"))
     taken = F.when(_takes_turn(round_number, 3), F.col("best.label"))
-    return labels.join(leading, "id", "left").select("id", F.coalesce(taken, F.col("label")).alias("label"))
+    return labels.join(leading.hint("merge"), "id", "left").select("id", F.coalesce(taken, F.col("label")).alias("label"))
 
 
 def _swapped(links: DataFrame, parts: DataFrame, round_number: int) -> DataFrame:
@@ -312,7 +312,7 @@ def _swapped(links: DataFrame, parts: DataFrame, round_number: int) -> DataFrame
     As many vertices move from one part to another as the other way, those
     that gain most first, so the sizes do not change.
     """
-    votes = _votes(links, parts).join(parts.withColumnRenamed("label", "own"), "id")
+    votes = _votes(links, parts).join(parts.withColumnRenamed("label", "own").hint("merge"), "id")
     here = F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("n"))), F.lit(0))
     best = F.max(F.when(F.col("label") != F.col("own"), F.struct("n", "label")))
     wishes = votes.groupBy("id", "own").agg(best.alias("best"), here.alias("here"))
@@ -324,7 +324,7 @@ def _swapped(links: DataFrame, parts: DataFrame, round_number: int) -> DataFrame
     offers = pairs.select(F.col("to").alias("own"), F.col("own").alias("to"), F.col("n").alias("offers"))
     limits = pairs.join(F.broadcast(offers), ["own", "to"]).select("own", "to", (F.col("before") + F.col("offers")).alias("last"))
     moves = wishes.join(F.broadcast(limits), ["own", "to"]).filter(F.col("place") <= F.col("last")).select("id", "to")
-    return parts.join(moves, "id", "left").select("id", F.coalesce("to", "label").alias("label"))
+    return parts.join(moves.hint("merge"), "id", "left").select("id", F.coalesce("to", "label").alias("label"))
 
 
 def partition_kway(triples: DataFrame, k: int, ids: DataFrame | None = None, rounds: int = 8) -> DataFrame:
@@ -333,7 +333,8 @@ def partition_kway(triples: DataFrame, k: int, ids: DataFrame | None = None, rou
     Label propagation first finds communities: vertices take the label most
     common among their neighbours. The vertices in order of community are cut
     into ``k`` equal slices, and vertices then trade places between slices
-    where both sides gain. Each step runs ``rounds`` times.
+    where both sides gain. Each step runs ``rounds`` times. Joins with a table
+    of all vertices are merged, so that none is sent through the driver.
     """
     if ids is None:
         ids = node_ids(triples)
@@ -352,4 +353,4 @@ def partition_kway(triples: DataFrame, k: int, ids: DataFrame | None = None, rou
     capacity = max(-(-ids.count() // k), 1)
     slices = with_positions(communities, ["label", "id"], "_place").select("id", F.floor((F.col("_place") - 1) / capacity).alias("label"))
     parts = repeated(_swapped, work.store(slices))
-    return parts.join(ids, "id").select("id", "node", F.col("label").alias("part"))
+    return parts.join(ids.hint("merge"), "id").select("id", "node", F.col("label").alias("part"))

@@ -341,7 +341,7 @@ def partition_dump_job(lines: DataFrame, output: str, k: int = 8) -> DataFrame:
     triples = work.store(line_sources.load_ntriples(lines))
     parts = work.store(graph.partition_kway(triples, k).select("node", "part"))
     of_objects = parts.filter(is_iri("node")).select(F.col("node").alias("object"), F.col("part").alias("object_part"))
-    placed = triples.join(parts.withColumnRenamed("node", "subject"), "subject").join(of_objects, "object", "left")
+    placed = triples.join(parts.withColumnRenamed("node", "subject").hint("merge"), "subject").join(of_objects.hint("merge"), "object", "left")
     placed = work.store(placed.select("subject", "predicate", "object", "part", "object_part"))
     text = F.concat_ws(" ", "subject", "predicate", "object", F.lit(".")).alias("value")
     placed.select("part", text).write.mode("errorifexists").partitionBy("part").text(output)

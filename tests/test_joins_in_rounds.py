@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rdfscope.operators import density, ranking
+from rdfscope.plans import jobs
 from rdfscope.session import Workspace
 
 
@@ -31,3 +32,11 @@ def test_rounds_merge_their_joins(spark, stored_plans, operator):
     assert operator(_links(spark)).count() == 8
     rounds = stored_plans[3:]
     assert rounds and not any("BroadcastHashJoin" in plan for plan in rounds)
+
+
+def test_parts_are_merged_with_their_statements(spark, scratch, stored_plans):
+    lines = _links(spark).selectExpr("concat_ws(' ', subject, predicate, object, '.') AS line")
+    assert jobs.partition_dump_job(lines, f"{scratch}/parts", 2).count() == 17
+    communities, placed = stored_plans[3:11], stored_plans[-1]
+    assert all("SortMergeJoin" in plan for plan in communities)
+    assert not any("BroadcastHashJoin" in plan for plan in [*communities, placed])
