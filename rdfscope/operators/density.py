@@ -6,7 +6,7 @@ ids are those of :func:`rdfscope.operators.graph.adjacency_lists` in standard mo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rdfscope.functions.terms import STANDARD
@@ -70,23 +70,50 @@ def link_core_numbers(triples: DataFrame) -> DataFrame:
     return cores.select("id", "core")
 
 
-def link_reach(triples: DataFrame, most_links: int = 3, log_size: int = 12) -> DataFrame:
+def _with_hubs(known: list[bytes]) -> Column:
+    """Each row's sketch merged with those of ``known`` at the places that its ``hubs`` list."""
+    if not known:
+        return F.col("sketch")
+    sketches = F.array(*map(F.lit, known))
+    return F.aggregate("hubs", F.col("sketch"), lambda merged, place: F.hll_union(merged, F.get(sketches, place)))
+
+
+def link_reach(triples: DataFrame, most_links: int = 3, log_size: int = 12, most_hubs: int = 1000) -> DataFrame:
     """``id, links, vertices_est``: about how many vertices lie within 1 to ``most_links`` links, the vertex itself included.
 
     Each vertex keeps one sketch of what it reaches and merges those of its
     neighbours in every round. Sketches have a bounded size and a standard
     error of ``1.04 / sqrt(2 ** log_size)``, 1.6 % by default.
+
+    What lies behind a hub would fill the sketch of everything around it. So
+    the ``most_hubs`` vertices with most neighbours pass on no sketch: the
+    others list which hubs they meet and after how many links, and merge the
+    hubs' own sketches, which every task has, only for the estimate.
     """
     work = Workspace(triples.sparkSession, "reach")
     vertices, links = _stored_graph(triples, work)
-    itself = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    steps = work.store(links.select("src", "dst").unionByName(itself))
-    reached = [work.store(steps.groupBy(F.col("src").alias("id")).agg(F.hll_sketch_agg("dst", F.lit(log_size)).alias("sketch")))]
-    for _ in range(1, most_links):
-        passed = steps.join(reached[-1].withColumnRenamed("id", "dst"), "dst")
-        reached.append(work.store(passed.groupBy(F.col("src").alias("id")).agg(F.hll_union_agg("sketch").alias("sketch"))))
-    rows = [table.select("id", F.lit(n).cast("long").alias("links"), F.hll_sketch_estimate("sketch").alias("vertices_est")) for n, table in enumerate(reached, 1)]
-    found = rows[0]
-    for table in rows[1:]:
-        found = found.unionByName(table)
+    top = vertices.orderBy(F.desc("degree"), "id").limit(most_hubs).agg(F.collect_list("id").alias("ids"))
+    hubs = work.store(top.select(F.posexplode("ids").alias("place", "id")))
+    itself = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("int").alias("place"))
+    to_hubs = links.join(F.broadcast(hubs.withColumnRenamed("id", "dst")), "dst", "left")
+    steps = work.store(to_hubs.select("src", "dst", "place").unionByName(itself))
+
+    met = steps.groupBy(F.col("src").alias("id")).agg(F.hll_sketch_agg("dst", F.lit(log_size)).alias("sketch"), F.collect_list("place").alias("hubs"))
+    reached = work.store(met)
+    found = reached.select("id", F.lit(1).cast("long").alias("links"), F.hll_sketch_estimate("sketch").alias("vertices_est"))
+    own, known = F.col("sketch"), []
+    for n in range(2, most_links + 1):
+        # Place p + k * count stands for hub p after k + 1 links, with what it reaches in the links that are left.
+        of_hubs = reached.join(F.broadcast(hubs), "id").select("place", own.alias("sketch")).collect()
+        count, known = len(of_hubs), [row.sketch for row in sorted(of_hubs)] + known
+        passed = steps.filter("place IS NULL").join(reached.withColumnRenamed("id", "dst"), "dst")
+        listed = F.when(F.col("src") == F.col("dst"), F.filter("hubs", lambda p: p < count)).otherwise(F.transform("hubs", lambda p: p + count))
+        listed = F.filter(listed, lambda p: p < len(known))  # a hub at the last link is in the sketch
+        all_listed = F.array_distinct(F.flatten(F.collect_set(listed)))
+        merged = passed.groupBy(F.col("src").alias("id")).agg(F.hll_union_agg("sketch").alias("sketch"), all_listed.alias("hubs"))
+        own = _with_hubs(known)
+        if n < most_links:
+            reached = merged = work.store(merged)
+        estimates = work.store(merged.select("id", F.lit(n).cast("long").alias("links"), F.hll_sketch_estimate(own).alias("vertices_est")))
+        found = found.unionByName(estimates)
     return found

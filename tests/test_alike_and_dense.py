@@ -10,6 +10,7 @@ import pytest
 
 from rdfscope.operators import alike, density, graph, patterns
 from rdfscope.plans import catalog, jobs
+from rdfscope.session import Workspace
 from tests.helpers import TYPE, rows_of, triples_df
 
 
@@ -152,6 +153,34 @@ def test_cores_and_reach_match_brute_force(spark):
     assert rows_of(density.link_reach(triples_df(spark, links))) == sorted(want, key=repr)  # sketches of few values are exact
 
 
+@pytest.mark.parametrize("most_hubs", [0, 3, 20])
+def test_reach_is_the_same_with_any_number_of_hubs(spark, most_hubs):
+    rng = random.Random(8)
+    links = [(f"<{rng.randrange(80)}>", "<p>", f"<{int(rng.random() ** 3 * 80)}>") for _ in range(110)] + [("<alone>", "<p>", '"x"')]
+    near = neighbours(spark, links)
+    reached, want = {v: {v} for v in near}, []
+    for n in (1, 2, 3, 4):
+        reached = {v: own.union(*(near[peer] for peer in own)) for v, own in reached.items()}
+        want += [(v, n, len(own)) for v, own in reached.items()]
+    assert rows_of(density.link_reach(triples_df(spark, links), most_links=4, most_hubs=most_hubs)) == sorted(want, key=repr)
+
+
+def test_what_lies_behind_a_hub_is_not_passed_on(spark, monkeypatch):
+    """A star with a tail at each tip: stored sketches stay small however many tips there are."""
+    stored, store = [], Workspace.store
+
+    def recorded(self, df):
+        stored.append(store(self, df))
+        return stored[-1]
+
+    monkeypatch.setattr(Workspace, "store", recorded)
+    links = [link for k in range(600) for link in ((f"<tip{k}>", "<p>", "<hub>"), (f"<tail{k}>", "<p>", f"<tip{k}>"))]
+    found = density.link_reach(triples_df(spark, links), most_hubs=1)
+    within_two = [table for table in stored if "sketch" in table.columns][-1]
+    assert within_two.selectExpr("percentile(hll_sketch_estimate(sketch), 0.9)").first()[0] < 10
+    assert 570 < found.filter("links = 2").selectExpr("percentile(vertices_est, 0.9)").first()[0] < 640
+
+
 def test_empty_dumps_give_no_rows(spark):
     nothing = triples_df(spark, [])
     tables = [alike.matched_blank_nodes(nothing, nothing), *alike.alike_subjects(nothing), patterns.value_inclusions(nothing)]
