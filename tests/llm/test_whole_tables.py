@@ -58,6 +58,30 @@ def test_words_in_disorder_have_a_higher_perplexity(spark):
     assert min(r.log_perplexity for r in rows[80:]) > max(r.log_perplexity for r in rows[:80])
 
 
+def test_order_is_judged_by_whole_words(spark):
+    rng = random.Random(2)
+    lexicon = sorted(set(prose(3, 6000).split()))[:1500]
+    followers = {word: rng.sample(lexicon, 12) for word in lexicon}  # made-up grammar: each word has twelve others that may follow
+    texts = []
+    for _ in range(80):
+        words = [rng.choice(lexicon)]
+        while len(words) < 400:
+            words.append(rng.choice(followers[words[-1]]))
+        texts.append(" ".join(words))
+    mixed = [" ".join(rng.sample(own.split(), 400)) for own in texts[:5]]
+    rows = quality_rules.quality_verdicts(documents(spark, texts + mixed, lang=["en"] * 85)).orderBy("doc_id").collect()
+    assert all(b.log_perplexity > a.log_perplexity + 0.2 for a, b in zip(rows, rows[80:], strict=False))
+
+
+def test_pairs_count_only_from_other_texts_after_other_words():
+    uses = [(7, 0, 1), (7, 1, 2), (8, 0, 1), (8, 0, 2), (9, 1, 1), (9, 2, 1), (6, 3, 1)]  # key, text, word before
+    keys, texts, before = np.array(uses).T
+    chance = quality_rules.expected_bytes(np.full(len(uses), -3.0))
+    fit = quality_rules.fit_of_pairs(keys, texts, chance, before)
+    unseen = fit[3]
+    assert np.allclose(fit - unseen * np.bincount(texts), [fit[1] - 2 * unseen, fit[1] - 2 * unseen, 0, 0]) and fit[1] > 2 * unseen + 1
+
+
 def digest(spans) -> str:
     return hashlib.sha256(",".join(f"{kind}:{a}:{b}" for kind, a, b in spans).encode()).hexdigest()
 
