@@ -20,8 +20,9 @@ out what a text itself contributes, and returns one sum for each text.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,12 @@ GRAM_BINS = 128
 BIN_PAIRS = 1 << 20
 """About so many pairs of words are counted at a time."""
 
+GROUP_SLICES = 8
+"""So many slices of the texts, at most, hand over their pairs together: a pair that several of them have is then sent once."""
+
+USE = np.dtype([("key", "<u4"), ("text", "<u4"), ("expected", "u1"), ("before", "u1")])
+"""One use of a pair of words: 32 bits of the pair's hash, its text's number, its ``expected_bytes``, and five bits of the hash of the word before it."""
+
 NO_LANGUAGE = "und"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -159,14 +166,8 @@ def by_bin(bins: np.ndarray, number: int) -> tuple[np.ndarray, list[tuple[int, s
     return order, [(int(i), slice(int(edges[i]), int(edges[i + 1]))) for i in np.flatnonzero(np.diff(edges))]
 
 
-def deal_pairs(words: Words, languages: np.ndarray, usable: np.ndarray, vocabularies: dict[str, Vocabulary]) -> Iterator[tuple[int, bytes, bytes]]:
-    """``bin, keys, uses`` of all pairs of neighbouring words in the ``usable`` texts.
-
-    ``keys`` are 32 bits of each pair's hash, text by text; the bin has the
-    others. ``uses`` are how many of them each text has, then for each pair how
-    often chance would bring it about, as ``expected_bytes`` has it, and then
-    five bits of the hash of the word before it.
-    """
+def deal_pairs(words: Words, languages: np.ndarray, usable: np.ndarray, vocabularies: dict[str, Vocabulary]) -> Iterator[tuple[int, np.ndarray]]:
+    """``bin, uses`` of all pairs of neighbouring words in the ``usable`` texts; the bin has the bits of a pair's hash that ``USE`` lacks."""
     hashes, owners = hash_words(words.vocabulary), words.owners
     for language in set(languages[usable]):
         known = vocabularies[language]
@@ -175,14 +176,63 @@ def deal_pairs(words: Words, languages: np.ndarray, usable: np.ndarray, vocabula
         second = np.flatnonzero(own[owners[1:]] & (owners[1:] == owners[:-1])) + 1
         left, right = words.codes[second - 1], words.codes[second]
         pairs = mixed(mixed(hashes[left]) * np.uint64(3) + hashes[right])
-        before = np.where(owners[second - 2] == owners[second], hashes[words.codes[second - 2]] % np.uint64(32), 0).astype(np.uint8)
+        uses = np.empty(len(pairs), USE)
+        uses["key"] = pairs.astype(np.uint32)
+        uses["text"] = owners[second]
+        uses["expected"] = expected_bytes(log_n[left] + log_n[right] - known.log_total)
+        uses["before"] = np.where(owners[second - 2] == owners[second], hashes[words.codes[second - 2]] % np.uint64(32), 0)
         order, places = by_bin((pairs >> np.uint64(32)).astype(np.int64) % known.bins, known.bins)
-        keys, texts = pairs[order].astype(np.uint32), owners[second][order]
-        expected = expected_bytes(log_n[left] + log_n[right] - known.log_total)
-        details = np.stack([expected, before])[:, order]
+        uses = uses[order]
         for number, part in places:
-            uses = np.bincount(texts[part], minlength=len(languages)).astype(np.uint32)
-            yield known.first_bin + number, keys[part].tobytes(), uses.tobytes() + details[:, part].tobytes()
+            yield known.first_bin + number, uses[part]
+
+
+def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
+    """The last ``width`` bits of each number below 2**32, without gaps."""
+    return np.packbits(np.unpackbits(values.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)[:, 32 - width :])
+
+
+def unpack_bits(packed: np.ndarray, size: int, width: int) -> np.ndarray:
+    """The ``size`` numbers that ``pack_bits`` has packed."""
+    bits = np.zeros((size, 32), np.uint8)
+    bits[:, 32 - width :] = np.unpackbits(packed, count=size * width).reshape(size, width)
+    return np.packbits(bits, axis=1).view(">u4").ravel().astype(np.uint32)
+
+
+def pack_uses(uses: np.ndarray, n_texts: int) -> bytes:
+    """The uses that some of ``n_texts`` texts have of one bin's pairs, in any order, in few bytes.
+
+    A pair's key and what chance expects of it are there once. Keys ascend, so
+    their high bits are written as steps: a one for each key, after a zero for
+    each number that was passed (Elias-Fano coding).
+    """
+    pairs = uses["key"].astype(np.uint64) << np.uint64(8) | uses["expected"]  # keys alone may be equal by accident
+    order = np.argsort(pairs)
+    uses, pairs = uses[order], pairs[order]
+    new = np.append(True, pairs[1:] != pairs[:-1])
+    keys = uses["key"][new]
+    high = len(keys).bit_length()
+    steps = np.zeros(len(keys) + (1 << high), bool)
+    steps[(keys >> (32 - high)) + np.arange(len(keys))] = True
+    places = pack_bits(uses["text"] * 32 + uses["before"], (32 * n_texts - 1).bit_length())
+    expected = np.frombuffer(pa.compress(uses["expected"][new].tobytes(), "zstd", asbytes=True), np.uint8)
+    parts = [np.packbits(new), np.packbits(steps), pack_bits(keys, 32 - high), places, expected]
+    return np.array([len(uses), n_texts, *map(len, parts)], "<u4").tobytes() + np.concatenate(parts).tobytes()
+
+
+def unpack_uses(packed: pa.Buffer) -> tuple[np.ndarray, int]:
+    """What ``pack_uses`` was given, by ascending key."""
+    size, n_texts, *lengths = np.frombuffer(packed, "<u4", 7).tolist()
+    new, steps, low, places, expected = np.split(np.frombuffer(packed, np.uint8, offset=28), np.cumsum(lengths[:-1]))
+    pair = np.cumsum(np.unpackbits(new, count=size), dtype=np.int64) - 1
+    n_keys = int(pair[-1]) + 1
+    high = n_keys.bit_length()
+    keys = (np.flatnonzero(np.unpackbits(steps)) - np.arange(n_keys)) << (32 - high) | unpack_bits(low, n_keys, 32 - high)
+    places = unpack_bits(places, size, (32 * n_texts - 1).bit_length())
+    uses = np.empty(size, USE)
+    uses["key"], uses["text"], uses["before"] = keys[pair], places // 32, places % 32
+    uses["expected"] = np.frombuffer(pa.decompress(expected.tobytes(), n_keys, "zstd"), np.uint8)[pair]
+    return uses, n_texts
 
 
 def expected_bytes(log_expected: np.ndarray) -> np.ndarray:
@@ -300,83 +350,89 @@ def add_counts(packed: pa.Table) -> pa.Table:
     return pa.table({"lang": lang, "order": order, "gram": found * GRAM_BINS + packed["bin"][0].as_py(), "n": n})
 
 
-PARTS = "slice long, bin long, keys binary, uses binary, texts binary"
+PARTS = "slices long, bin long, uses binary, fits binary, texts binary"
 
 
 def judge(models: dict[str, LanguageModel], vocabularies: dict[str, Vocabulary]):
-    """Task function: ``doc_id, lang, text`` to ``PARTS``, for each slice of the texts.
+    """Task function: ``doc_id, lang, text`` to ``PARTS``, for every few slices of the texts.
 
     One row has ``texts``: their measures, their letters and what their
-    spelling costs. The others have the pairs of words for one bin each.
+    spelling costs. The others have the ``uses`` of one bin's pairs each.
     Signs and digits add to the cost but not to the letters, so that noise between words is not averaged away.
     """
 
+    def measured(batch: pa.RecordBatch, words: Words, measures: dict[str, np.ndarray], failed: np.ndarray) -> pa.RecordBatch:
+        windows, starts = symbol_windows(words.vocabulary, CLASSES, ORDER, CLASS_BITS)
+        grams, which = np.unique(windows, return_inverse=True)
+        letters = np.maximum(_per_text(words, _per_word(LETTERS[windows & ((1 << CLASS_BITS) - 1)], starts)), 1)
+        spelling = np.full(len(batch), np.nan)
+        languages = batch["lang"].to_numpy(zero_copy_only=False)
+        costs = {language: -_per_word(log_probabilities(model, grams)[which], starts) for language, model in models.items()}
+        foreign = np.min([*costs.values()], axis=0) + FOREIGN_COST if costs else None
+        for language in set(languages) & set(models):
+            own = languages == language
+            spelling[own] = _per_text(words, np.minimum(costs[language], foreign))[own]
+        columns = {name: pa.array(measures[name].astype(np.int64)) for name in MEASURES}
+        columns |= {"base_failed": pa.array(failed), "letters": pa.array(letters), "spelling": pa.array(spelling)}
+        rest = {name: batch[name] for name in batch.schema.names if name != "text"}
+        return pa.RecordBatch.from_pydict(rest | columns)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId() << 32):
-            words = split_words(batch["text"])
-            measures = measure(batch["text"], words)
-            windows, starts = symbol_windows(words.vocabulary, CLASSES, ORDER, CLASS_BITS)
-            grams, which = np.unique(windows, return_inverse=True)
-            letters = np.maximum(_per_text(words, _per_word(LETTERS[windows & ((1 << CLASS_BITS) - 1)], starts)), 1)
-            spelling = np.full(len(batch), np.nan)
-            languages = batch["lang"].to_numpy(zero_copy_only=False)
-            costs = {language: -_per_word(log_probabilities(model, grams)[which], starts) for language, model in models.items()}
-            foreign = np.min([*costs.values()], axis=0) + FOREIGN_COST if costs else None
-            for language in set(languages) & set(models):
-                own = languages == language
-                spelling[own] = _per_text(words, np.minimum(costs[language], foreign))[own]
-            failed = fails_counting_rules(measures)
-            columns = {name: pa.array(measures[name].astype(np.int64)) for name in MEASURES}
-            columns |= {"base_failed": pa.array(failed), "letters": pa.array(letters), "spelling": pa.array(spelling)}
-            rest = {name: batch[name] for name in batch.schema.names if name != "text"}
-            texts = pa.RecordBatch.from_pydict(rest | columns)
+        for number, group in enumerate(batched(slices(batches, "text"), GROUP_SLICES), TaskContext.get().partitionId() << 32):
+            texts, dealt, n_texts = [], defaultdict(list), 0
+            for batch in group:
+                words = split_words(batch["text"])
+                measures = measure(batch["text"], words)
+                failed = fails_counting_rules(measures)
+                texts.append(measured(batch, words, measures, failed))
+                for place, uses in deal_pairs(words, batch["lang"].to_numpy(zero_copy_only=False), ~failed, vocabularies):
+                    uses["text"] += n_texts
+                    dealt[place].append(uses)
+                n_texts += len(batch)
             with pa.BufferOutputStream() as sink:
-                with pa.ipc.new_stream(sink, texts.schema) as writer:
-                    writer.write_batch(texts)
+                with pa.ipc.new_stream(sink, texts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                    writer.write_batch(pa.concat_batches(texts))
                 yield _part(number, number, texts=sink.getvalue().to_pybytes())
-            for place, keys, uses in deal_pairs(words, languages, ~failed, vocabularies):
-                size = np.array([len(uses)], np.uint32).tobytes()
-                yield _part(number, place, keys, size + pa.compress(uses, "zstd", asbytes=True))
+            for place in list(dealt):
+                yield _part(number, place, uses=pack_uses(np.concatenate(dealt.pop(place)), n_texts))
 
     return score
 
 
-def _part(number: int, place: int, keys: bytes | None = None, uses: bytes | None = None, texts: bytes | None = None) -> pa.RecordBatch:
-    columns = [pa.array([number]), pa.array([place]), *(pa.array([value], pa.binary()) for value in (keys, uses, texts))]
-    return pa.RecordBatch.from_arrays(columns, names=["slice", "bin", "keys", "uses", "texts"])
+def _part(number: int, place: int, uses: bytes | None = None, fits: bytes | None = None, texts: bytes | None = None) -> pa.RecordBatch:
+    columns = [pa.array([number]), pa.array([place]), *(pa.array([value], pa.binary()) for value in (uses, fits, texts))]
+    return pa.RecordBatch.from_arrays(columns, names=["slices", "bin", "uses", "fits", "texts"])
 
 
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: ``PARTS`` in order of their bins to the same, with each text's ``fit_of_pairs`` as ``uses`` of its slice."""
+    """Task function: ``PARTS`` in order of their bins to the same, with ``fit_of_pairs`` of each text as ``fits`` in place of the uses."""
     fits: dict[int, np.ndarray] = {}
-    rows = (row for batch in batches for row in zip(*(batch[name] for name in batch.schema.names), strict=True))
+    rows = (row for batch in batches for row in zip(*(batch[name] for name in ("slices", "bin", "uses", "texts")), strict=True))
     for _, own in groupby(rows, lambda row: row[1].as_py()):
-        keys, texts, details, edges, numbers = [], [], [], [0], []
-        for number, place, key, uses, packed in own:
-            if packed.is_valid:
-                yield _part(number.as_py(), place.as_py(), texts=packed.as_py())
+        found, edges, numbers = [], [0], []
+        for number, place, packed, texts in own:
+            if texts.is_valid:
+                yield _part(number.as_py(), place.as_py(), texts=texts.as_py())
                 continue
-            key, uses = np.frombuffer(key.as_buffer(), np.uint32), uses.as_buffer()
-            plain = pa.decompress(uses[4:], int(np.frombuffer(uses[:4], np.uint32)[0]), "zstd")
-            each = np.frombuffer(plain[: len(plain) - 2 * len(key)], np.uint32)
-            keys.append(key)
-            details.append(np.frombuffer(plain[len(plain) - 2 * len(key) :], np.uint8).reshape(2, -1))
-            texts.append(np.repeat(np.arange(edges[-1], edges[-1] + len(each)), each))
-            edges.append(edges[-1] + len(each))
+            uses, n_texts = unpack_uses(packed.as_buffer())
+            uses["text"] += edges[-1]
+            found.append(uses)
+            edges.append(edges[-1] + n_texts)
             numbers.append(number.as_py())
-        if keys:
-            fit = fit_of_pairs(np.concatenate(keys), np.concatenate(texts), *np.hstack(details))
+        if found:
+            uses = np.concatenate(found)
+            fit = fit_of_pairs(uses["key"], uses["text"], uses["expected"], uses["before"])
             fit = np.append(fit, np.zeros(edges[-1] - len(fit)))
             for number, start, end in zip(numbers, edges, edges[1:], strict=False):
                 fits[number] = fits.get(number, 0) + fit[start:end]
     for number, fit in fits.items():
-        yield _part(number, number, uses=fit.astype(np.float32).tobytes())
+        yield _part(number, number, fits=fit.astype(np.float32).tobytes())
 
 
 def log_perplexities(parts: pa.Table) -> pa.Table:
-    """One slice's rows of ``count_pairs`` to its texts' measures and log perplexity per letter."""
+    """The rows of ``count_pairs`` for the same slices to its texts' measures and log perplexity per letter."""
     texts = pa.ipc.open_stream(parts["texts"].drop_null()[0].as_buffer()).read_all()
-    fit = sum(np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in parts["uses"].drop_null())
+    fit = sum(np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in parts["fits"].drop_null())
     surprise = (texts["spelling"].to_numpy() - fit) / texts["letters"].to_numpy()
     return texts.drop(["letters", "spelling"]).append_column("log_perplexity", pa.array(surprise))
 
@@ -409,7 +465,7 @@ def quality_verdicts(docs: DataFrame, spread: float = 6.0) -> DataFrame:
     measured = ", ".join(f"{name} long" for name in MEASURES)
     schema = f"doc_id long, lang string, {measured}, base_failed boolean, log_perplexity double"
     parts = texts.mapInArrow(judge(models, vocabularies), PARTS).repartition("bin").sortWithinPartitions("bin")
-    judged = work.store(parts.mapInArrow(count_pairs, PARTS).groupBy("slice").applyInArrow(log_perplexities, schema))
+    judged = work.store(parts.mapInArrow(count_pairs, PARTS).groupBy("slices").applyInArrow(log_perplexities, schema))
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     bands = judged.filter(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
     margin = spread * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01))

@@ -82,6 +82,20 @@ def test_pairs_count_only_from_other_texts_after_other_words():
     assert np.allclose(fit - unseen * np.bincount(texts), [fit[1] - 2 * unseen, fit[1] - 2 * unseen, 0, 0]) and fit[1] > 2 * unseen + 1
 
 
+def test_uses_of_pairs_are_packed_small_and_whole():
+    rng = np.random.default_rng(4)
+    for size, n_texts in ((1, 1), (3, 70_000), (30_000, 5_000)):
+        uses = np.zeros(size, quality_rules.USE)
+        uses["key"] = rng.integers(0, 1 << 32, size)[rng.integers(0, size, size) // 2]
+        uses["text"], uses["before"] = rng.integers(0, n_texts, size), rng.integers(0, 32, size)
+        uses["expected"] = 100 + uses["key"] % 24
+        uses["expected"][: size // 100] = 90  # other pairs that have the same key
+        packed = quality_rules.pack_uses(uses, n_texts)
+        found, texts = quality_rules.unpack_uses(pa.py_buffer(packed))
+        assert texts == n_texts and sorted(found.tolist()) == sorted(uses.tolist())
+    assert len(packed) < 4.5 * size
+
+
 def digest(spans) -> str:
     return hashlib.sha256(",".join(f"{kind}:{a}:{b}" for kind, a, b in spans).encode()).hexdigest()
 
